@@ -31,7 +31,9 @@ from chanscope.operators.snapshots import latest_per_key, trailing_days
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
 from chanscope.plans import inputs
 
-TREND_ORDER = [F.col("channel_name").asc_nulls_first(), F.col("published_month").asc()]
+def trend_order() -> list[Column]:
+    """Report order of the publishing trend: channel (nulls first), then month."""
+    return [F.col("channel_name").asc_nulls_first(), F.col("published_month").asc()]
 
 
 def latest_subscribers(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +78,7 @@ def publishing_trend(spark: SparkSession, root: str, as_of: Column | str | dt.da
     day (the first month partial), counted on the newest snapshot only."""
     day = inputs.report_day(spark, root, as_of)
     trend = _trend(inputs.latest_videos(spark, root), inputs.channels(spark, root), day)
-    return trend.orderBy(*TREND_ORDER)
+    return trend.orderBy(*trend_order())
 
 
 def publishing_trend_all_snapshots(spark: SparkSession, root: str,
@@ -85,7 +87,7 @@ def publishing_trend_all_snapshots(spark: SparkSession, root: str,
     counts n times: the sums a report over an unfiltered history gives."""
     day = inputs.report_day(spark, root, as_of)
     trend = _trend(inputs.videos(spark, root), inputs.channels(spark, root), day)
-    return trend.orderBy(*TREND_ORDER)
+    return trend.orderBy(*trend_order())
 
 
 def month_axis(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
@@ -104,7 +106,7 @@ def trend_matrix(spark: SparkSession, root: str, as_of: Column | str | dt.date |
 def report_preview(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None,
                    n: int = 10) -> DataFrame:
     """The first ``n`` rows of the publishing trend in report order."""
-    return preview(publishing_trend(spark, root, as_of), TREND_ORDER, n)
+    return preview(publishing_trend(spark, root, as_of), trend_order(), n)
 
 
 def _metrics_with_playlists(spark: SparkSession, root: str) -> DataFrame:
