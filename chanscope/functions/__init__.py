@@ -3,6 +3,7 @@
 from chanscope.functions.counters import (
     counter_form,
     digits_count,
+    in_thousands,
     resolve_long_branch,
     resolve_whole_branch,
     to_count,
@@ -17,12 +18,13 @@ from chanscope.functions.dates import (
 from chanscope.functions.keys import (
     dataset_of,
     decoded_key,
+    join_ids,
     partition_date,
     partition_value,
 )
 
 __all__ = [
-    "counter_form", "digits_count", "resolve_long_branch", "resolve_whole_branch", "to_count",
+    "counter_form", "digits_count", "in_thousands", "resolve_long_branch", "resolve_whole_branch", "to_count",
     "month_key", "month_label", "months_before", "snapshot_date", "utc_date",
-    "dataset_of", "decoded_key", "partition_date", "partition_value",
+    "dataset_of", "decoded_key", "join_ids", "partition_date", "partition_value",
 ]

@@ -69,3 +69,8 @@ def resolve_whole_branch(c: Column | str) -> Column:
         (dbl == F.floor(dbl)) & (dbl >= F.lit(_LONG_MIN)) & (dbl < F.lit(_LONG_MAX_EXCLUSIVE)),
         dbl.cast("bigint"))
     return F.coalesce(as_long, whole_double, to_count(c.getField("string")))
+
+
+def in_thousands(c: Column | str) -> Column:
+    """A counter in thousands, as an unrounded double (true division)."""
+    return _col(c).cast("double") / F.lit(1000)

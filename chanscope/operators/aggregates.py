@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanscope.functions import month_key, month_label, months_before
+from chanscope.functions import join_ids, month_key, month_label, months_before
 from chanscope.functions.dates import date_value
 
 
@@ -134,6 +134,5 @@ def batch_ids(page_items: DataFrame, size: int = 50) -> DataFrame:
             .groupBy(*keys, "batch_no")
             .agg(F.sort_array(F.collect_list(F.struct("_pos", "video_id"))).alias("_items"))
             .select(*keys, "batch_no",
-                    F.array_join(F.transform("_items", lambda x: x["video_id"]), ",")
-                    .alias("ids"),
+                    join_ids(F.transform("_items", lambda x: x["video_id"])).alias("ids"),
                     F.size("_items").cast("int").alias("n_ids")))

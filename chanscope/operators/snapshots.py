@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanscope.functions import month_key, months_before
+from chanscope.functions import month_key, months_before, snapshot_date
 from chanscope.functions.dates import date_value
 
 DEFAULT_LOAD_MARK = dt.date(2020, 1, 1)
@@ -26,6 +26,21 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def combine(frames: Iterable[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates (pages, batches, days)."""
+    frames = list(frames)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def stamp_snapshot(df: DataFrame, as_of: Column | str | dt.date | None = None,
+                   col: str = "inserted_date") -> DataFrame:
+    """Tag rows with their snapshot day (the given day, else today)."""
+    return df.withColumn(col, snapshot_date(as_of))
+
+
 def newest_day(df: DataFrame, col: str = "inserted_date") -> Column:
     """The greatest value of ``col`` in ``df`` as a scalar-subquery column."""
     return df.agg(F.max(col)).scalar()
@@ -38,13 +53,9 @@ def latest_snapshot(df: DataFrame, col: str = "inserted_date") -> DataFrame:
 
 def max_snapshot(tables: dict[str, DataFrame], col: str = "inserted_date") -> DataFrame:
     """One row per named table with its newest day (null when the table is empty)."""
-    parts = [df.agg(F.max(col).alias("max_date")).select(F.lit(name).alias("table_name"),
-                                                         "max_date")
-             for name, df in tables.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return combine(df.agg(F.max(col).alias("max_date"))
+                   .select(F.lit(name).alias("table_name"), "max_date")
+                   for name, df in tables.items())
 
 
 def newer_than(df: DataFrame, mark: Column | str | dt.date, col: str = "inserted_date"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanscope.functions import resolve_long_branch, resolve_whole_branch, to_count
+from chanscope import schemas
+from chanscope.functions import resolve_long_branch, resolve_whole_branch, to_count, utc_date
 from chanscope.schemas import CHANNEL_COUNTERS, VIDEO_COUNTERS
 
 
@@ -40,3 +41,20 @@ def crawled_metrics(df: DataFrame, lossless: bool = False) -> DataFrame:
     resolved = resolve_choice(df, lossless=lossless)
     return resolved.select("views", F.col("likes").cast("bigint"), "favorite",
                            F.col("comments").cast("bigint"), "video_id", "inserted_date")
+
+
+def with_published_date(df: DataFrame, source: str = "published_at",
+                        col: str = "published_date") -> DataFrame:
+    """Cut an ISO-8601 publish timestamp to its UTC calendar date."""
+    return df.withColumn(col, utc_date(source))
+
+
+def video_dimension(videos: DataFrame) -> DataFrame:
+    """The descriptive columns of video snapshot rows: the curated dimension."""
+    return videos.select(*[f.name for f in schemas.VIDEO_DIMENSION.fields])
+
+
+def video_daily_metrics(videos: DataFrame) -> DataFrame:
+    """The four lifetime counters of typed video rows with their key: the curated
+    metrics (totals as collected, not daily changes)."""
+    return videos.select(*[f.name for f in schemas.VIDEO_METRICS.fields])

@@ -29,12 +29,18 @@ from chanscope.operators.aggregates import monthly_sums
 from chanscope.operators.joins import attach_channel
 from chanscope.operators.snapshots import (
     DEFAULT_LOAD_MARK,
+    combine,
     latest_snapshot,
     load_mark as mark_of,
     newer_than,
     on_days,
 )
-from chanscope.operators.typing import type_channels, type_videos
+from chanscope.operators.typing import (
+    type_channels,
+    type_videos,
+    video_daily_metrics,
+    video_dimension,
+)
 from chanscope.plans import inputs
 from chanscope.session import fresh_folder
 from chanscope.sources import raw_csv
@@ -86,10 +92,17 @@ def monthly_table(raw_videos: DataFrame, raw_channels: DataFrame) -> DataFrame:
     return sums.select(*[f.name for f in schemas.CHANNEL_MONTHLY.fields])
 
 
-def write_monthly(spark: SparkSession, monthly: DataFrame, path: str) -> DataFrame:
+def write_monthly(spark: SparkSession, monthly: DataFrame, path: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
     """Replace the whole monthly table (a renamed channel must not leave its old
-    partitions behind) and return it as read back."""
-    write_curated(monthly, path, LAYOUT[CHANNEL_DATA_MNTHLY][1], replace_all=True)
+    partitions behind) and return it as read back.
+
+    The default layout, one folder per channel name and month, holds about one row
+    per file once there are many channels; ``partition_by=["published_month"]``
+    keeps month pruning with far fewer files.
+    """
+    write_curated(monthly, path, partition_by or LAYOUT[CHANNEL_DATA_MNTHLY][1],
+                  replace_all=True)
     return read_curated(spark, path, schemas.CHANNEL_MONTHLY)
 
 
@@ -128,13 +141,11 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
 
     write_curated(type_channels(new_channels), _path(curated_root, CHANNEL_DATA),
                   LAYOUT[CHANNEL_DATA][1], tie_breaker="playlist_id")
-    write_curated(typed_videos.select(*[f.name for f in schemas.VIDEO_DIMENSION.fields]),
-                  _path(curated_root, VIDEO_DETAILS), LAYOUT[VIDEO_DETAILS][1],
+    write_curated(video_dimension(typed_videos), _path(curated_root, VIDEO_DETAILS), LAYOUT[VIDEO_DETAILS][1],
                   tie_breaker="video_id")
-    write_monthly(spark, monthly_table(raw_videos, raw_channels),
-                  _path(curated_root, CHANNEL_DATA_MNTHLY))
-    write_curated(typed_videos.select(*[f.name for f in schemas.VIDEO_METRICS.fields]),
-                  _path(curated_root, VIDEO_DETAILS_DLY), LAYOUT[VIDEO_DETAILS_DLY][1],
+    monthly = write_monthly(spark, monthly_table(raw_videos, raw_channels),
+                            _path(curated_root, CHANNEL_DATA_MNTHLY))
+    write_curated(video_daily_metrics(typed_videos), _path(curated_root, VIDEO_DETAILS_DLY), LAYOUT[VIDEO_DETAILS_DLY][1],
                   tie_breaker="video_id")
     if database:
         register_curated(spark, curated_root, database)
@@ -148,14 +159,10 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
                                                             "left_semi")
         parts.append(held.groupBy("inserted_date").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(table).alias("table_name"), "inserted_date", "row_count"))
-    monthly = read_table(spark, curated_root, CHANNEL_DATA_MNTHLY)
     parts.append(monthly.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(CHANNEL_DATA_MNTHLY).alias("table_name"),
         F.lit(None).cast("date").alias("inserted_date"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return combine(parts)
 
 
 def _scratch_database() -> str:
@@ -183,13 +190,13 @@ def promote_backfill(spark: SparkSession, root: str,
                    curated_root, days=days, database=database or _scratch_database())
 
 
-def channel_monthly(spark: SparkSession, root: str, curated_root: str | None = None
-                    ) -> DataFrame:
+def channel_monthly(spark: SparkSession, root: str, curated_root: str | None = None,
+                    partition_by: list[str] | None = None) -> DataFrame:
     """Build the curated monthly table from the newest snapshot, replacing the whole
     table, and return it as read back."""
     curated_root = curated_root or fresh_folder(spark, "curated")
     monthly = monthly_table(inputs.raw_videos(spark, root), inputs.raw_channels(spark, root))
-    return write_monthly(spark, monthly, _path(curated_root, CHANNEL_DATA_MNTHLY))
+    return write_monthly(spark, monthly, _path(curated_root, CHANNEL_DATA_MNTHLY), partition_by)
 
 
 def raw_channels_roundtrip(spark: SparkSession, root: str, out: str | None = None

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions import month_key, month_label, months_before
+from chanscope.functions import in_thousands, month_key, month_label, months_before
 from chanscope.operators.aggregates import (
     channel_series as series_of,
     count_by_month,
@@ -27,7 +27,7 @@ from chanscope.operators.aggregates import (
 )
 from chanscope.operators.joins import attach_channel, attach_latest_channel, attach_playlist
 from chanscope.operators.ranking import preview, top_one_per_group, top_per_group
-from chanscope.operators.snapshots import latest_per_key, trailing_days
+from chanscope.operators.snapshots import combine, latest_per_key, trailing_days
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
 from chanscope.plans import inputs
 
@@ -164,7 +164,7 @@ def monthly_views(spark: SparkSession, root: str, as_of: Column | str | dt.date
     rows = monthly if monthly is not None else channel_monthly_rows(spark, root)
     window = rows.where(F.col("published_month").between(month_key(months_before(day, 11)),
                                                          month_key(day)))
-    return (window.select("channel_name", (F.col("totalviews") / F.lit(1000)).alias("totalviews"),
+    return (window.select("channel_name", in_thousands("totalviews").alias("totalviews"),
                           "published_month",
                           month_label("published_month").alias("publishedmonthyear"))
             .orderBy("published_month"))
@@ -189,12 +189,14 @@ def views_quantiles(spark: SparkSession, root: str) -> DataFrame:
                             {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def report_run(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
-               ) -> DataFrame:
+def report_run(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None,
+               out: str | None = None) -> DataFrame:
     """All five reports in one job, as the long table of numbers their charts draw:
     ``report``, ``series`` (the channel), ``x`` (label) and ``y`` (value).
 
-    The five plans share their scans, and one action computes every chart.
+    The five plans share their scans, and one action computes every chart.  With
+    ``out``, the table is also written there as JSON lines, one folder per report,
+    for chart code to pick up, and the written table is returned.
     """
     day = inputs.report_day_value(spark, root, as_of)
 
@@ -217,7 +219,8 @@ def report_run(spark: SparkSession, root: str, as_of: Column | str | dt.date | N
         long(views, "monthly_views", F.col("channel_name"), F.col("publishedmonthyear"),
              F.col("totalviews")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    charts = combine(parts)
+    if out is None:
+        return charts
+    charts.write.mode("overwrite").partitionBy("report").json(out)
+    return spark.read.schema(charts.schema).json(out).select(*charts.columns)

@@ -19,6 +19,8 @@ from chanscope.operators.joins import (
 )
 from chanscope.operators.quality import playlist_completeness as completeness_of
 from chanscope.operators.typing import crawled_metrics, type_channels, type_videos
+from chanscope.operators.typing import video_daily_metrics as metrics_of
+from chanscope.operators.typing import video_dimension as dimension_of
 from chanscope.plans import inputs
 from chanscope.sources import responses
 from chanscope.sources.tables import load
@@ -36,14 +38,12 @@ def type_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def video_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The descriptive columns of each distinct video row: the curated dimension."""
-    return inputs.raw_videos(spark, root).distinct().select(
-        "playlist_id", "video_id", "title", "inserted_date", "published_date")
+    return dimension_of(inputs.raw_videos(spark, root).distinct())
 
 
 def video_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The four lifetime counters of each distinct video row: the curated metrics."""
-    return inputs.videos(spark, root).select("views", "likes", "favorite", "comments",
-                                             "video_id", "inserted_date")
+    return metrics_of(inputs.videos(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -41,3 +41,9 @@ def register_views(frames: dict[str, DataFrame]) -> None:
     """Expose DataFrames to ad hoc SQL under the given view names."""
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True
+             ) -> DataFrame:
+    """Read a plain CSV file or folder with a fixed schema, for ad hoc SQL."""
+    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from chanscope.functions import (
     counter_form,
     dataset_of,
+    in_thousands,
+    join_ids,
     decoded_key,
     month_key,
     month_label,
@@ -83,3 +85,10 @@ def test_lossless_choice_resolution(spark):
 def test_no_python_udf_in_expressions(spark):
     df = one_column(spark, ["12.0"]).select(to_count("c"), utc_date(F.lit("2024-01-01T00:00:00Z")))
     assert "PythonUDF" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_in_thousands_and_join_ids(spark):
+    df = spark.createDataFrame([(1500, ["a", "b", "c"]), (None, [])], "v bigint, ids array<string>")
+    got = df.select(in_thousands("v"), join_ids("ids"), join_ids("ids", 1, 1),
+                    join_ids("ids", 5)).collect()
+    assert [tuple(r) for r in got] == [(1.5, "a,b,c", "b", ""), (None, "", "", "")]

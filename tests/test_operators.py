@@ -145,3 +145,14 @@ def test_channel_table_one_day_behind(spark):
     by_playlist = joins.attach_latest_channel(videos, chans)
     assert [r.channel_name for r in same_day.collect()] == [None]
     assert [r.channel_name for r in by_playlist.collect()] == ["A"]
+
+
+def test_stamp_combine_and_published_date(spark):
+    from chanscope.operators.typing import with_published_date
+
+    a = spark.createDataFrame([("x", "2024-08-31T20:00:00Z")], "id string, published_at string")
+    b = spark.createDataFrame([("x", "2024-08-31T20:00:00Z")], "id string, published_at string")
+    both = snapshots.combine([a, b])
+    stamped = snapshots.stamp_snapshot(with_published_date(both), "2024-09-10")
+    got = [tuple(r) for r in stamped.select("id", "published_date", "inserted_date").collect()]
+    assert got == [("x", D(2024, 8, 31), D(2024, 9, 10))] * 2

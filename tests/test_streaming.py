@@ -125,3 +125,13 @@ def test_ingest_arrivals_restart_and_late_files(spark, data_root):
         got = arrivals.ingest_arrivals(spark, landing, table, ckpt, files_per_batch=1)
     want = arrivals.ingest_arrivals(spark, root)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_routing_as_a_stream_equals_the_batch(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    src = fresh_folder(spark, "route-src")
+    split_table(spark, root, "arrivals", src, 3, by="event_id")
+    streamed = arrivals.stream_routed_records(spark, src, files_per_batch=1)
+    batch = arrivals.route_arrivals(load(spark, root, "arrivals"))
+    assert sorted(map(tuple, streamed.collect()), key=str) == \
+        sorted(map(tuple, batch.collect()), key=str)
