@@ -76,6 +76,11 @@ PLAYLIST_PAGES = _struct(("inserted_date", D), ("playlist_id", S), ("page_no", I
 VIDEO_RESPONSES = _struct(("inserted_date", D), ("playlist_id", S), ("batch_no", I), ("body", S))
 ARRIVALS = _struct(("event_id", S), ("received_at", TimestampType()), ("body", S))
 
+# One routed record of an arrival event.
+ROUTED_RECORD = _struct(("event_id", S), ("record_no", I), ("object_key", S), ("dataset", S),
+                        ("inserted_date", D), ("playlist_id", S),
+                        ("event_time", TimestampType()), ("received_at", TimestampType()))
+
 # A crawler's choice-typed counters.
 CHOICE = _struct(("long", L), ("double", DoubleType()), ("string", S))
 CRAWLED_COUNTERS = _struct(("video_id", S), ("playlist_id", S), ("inserted_date", D),

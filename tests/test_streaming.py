@@ -131,7 +131,13 @@ def test_routing_as_a_stream_equals_the_batch(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     src = fresh_folder(spark, "route-src")
     split_table(spark, root, "arrivals", src, 3, by="event_id")
-    streamed = arrivals.stream_routed_records(spark, src, files_per_batch=1)
+    landing = fresh_folder(spark, "route-landing")
+    os.makedirs(f"{landing}/arrivals.parquet")
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(f"{src}/arrivals.parquet")
+             for f in fs if f.endswith(".parquet")]
+    for i, f in enumerate(sorted(files)):
+        shutil.copy(f, f"{landing}/arrivals.parquet/f{i}.parquet")
+    streamed = arrivals.stream_routed_records(spark, landing, files_per_batch=1)
     batch = arrivals.route_arrivals(load(spark, root, "arrivals"))
     assert sorted(map(tuple, streamed.collect()), key=str) == \
         sorted(map(tuple, batch.collect()), key=str)
