@@ -101,3 +101,32 @@ def video_lifecycle(videos: DataFrame) -> DataFrame:
         F.min("inserted_date").alias("first_seen"), F.max("inserted_date").alias("last_seen"),
         F.count_distinct("inserted_date").cast("int").alias("days_seen"))
         .withColumn("gone", F.col("last_seen") < newest))
+
+
+def channel_churn(videos: DataFrame) -> DataFrame:
+    """Per channel and collected day (after its first): videos listed, videos added
+    since the channel's previous collected day and videos gone since then.
+
+    Today's ids and the previous day's ids carried forward are full-outer joined on
+    (playlist, day, video), so the comparison is spread by video id, and only the
+    per-day counts are aggregated.
+    """
+    listed = (videos.where(F.col("playlist_id").isNotNull())
+              .select("playlist_id", "inserted_date", "video_id").distinct())
+    days = listed.select("playlist_id", "inserted_date").distinct()
+    w = Window.partitionBy("playlist_id").orderBy("inserted_date")
+    steps = (days.withColumn("prev_date", F.lag("inserted_date").over(w))
+             .where(F.col("prev_date").isNotNull()))
+    current = listed.join(steps, ["playlist_id", "inserted_date"], "inner") \
+        .withColumn("_now", F.lit(True))
+    carried = (listed.join(steps.withColumnRenamed("inserted_date", "_next")
+                           .withColumnRenamed("prev_date", "inserted_date"),
+                           ["playlist_id", "inserted_date"], "inner")
+               .select("playlist_id", F.col("_next").alias("inserted_date"), "video_id",
+                       F.col("inserted_date").alias("prev_date"), F.lit(True).alias("_before")))
+    both = current.join(carried, ["playlist_id", "inserted_date", "video_id", "prev_date"],
+                        "full_outer")
+    return both.groupBy("playlist_id", "inserted_date", "prev_date").agg(
+        F.count_if(F.col("_now")).alias("listed_videos"),
+        F.count_if(F.col("_now") & F.col("_before").isNull()).alias("videos_added"),
+        F.count_if(F.col("_before") & F.col("_now").isNull()).alias("videos_vanished"))

@@ -64,3 +64,9 @@ def video_current_state(spark: SparkSession, root: str, state_path: str | None =
                       buckets=32)
     state = read_state(spark, state_path, schemas.VIDEO)
     return state.withColumnRenamed("inserted_date", "last_seen")
+
+
+def channel_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and collected day: videos listed, added and gone since the
+    channel's previous collected day."""
+    return hist.channel_churn(inputs.raw_videos(spark, root))

@@ -224,3 +224,16 @@ def report_run(spark: SparkSession, root: str, as_of: Column | str | dt.date | N
         return charts
     charts.write.mode("overwrite").partitionBy("report").json(out)
     return spark.read.schema(charts.schema).json(out).select(*charts.columns)
+
+
+def engagement_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel in the newest snapshot: listed videos, total views, likes and
+    comments, and likes and comments per thousand views (null without views)."""
+    totals = inputs.latest_videos(spark, root).where(F.col("playlist_id").isNotNull()) \
+        .groupBy("playlist_id").agg(
+            F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
+            F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+    per_k = F.when(F.col("views") > 0, F.lit(1000.0) / F.col("views"))
+    return totals.select("playlist_id", "videos", "views", "likes", "comments",
+                         (F.col("likes") * per_k).alias("likes_per_1k_views"),
+                         (F.col("comments") * per_k).alias("comments_per_1k_views"))
