@@ -5,7 +5,8 @@
     python -m chanscope --list
 
 The result is written as Parquet to ``--out`` (``--format csv`` for header CSV) or
-printed with ``--show``.  Jobs that write tables of their own use fresh folders under
+printed with ``--show``.  An existing ``--out`` is never replaced: the run stops
+with an error instead.  Jobs that write tables of their own use fresh folders under
 ``spark.checkpoint.dir``.
 """
 
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"chanscope-{args.job}", master=args.master)
     result = registry[args.job](spark, args.root)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", "true").option("escape", '"').csv(args.out)
         else:

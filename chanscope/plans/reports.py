@@ -27,7 +27,7 @@ from chanscope.operators.aggregates import (
 )
 from chanscope.operators.joins import attach_channel, attach_latest_channel, attach_playlist
 from chanscope.operators.ranking import preview, top_one_per_group, top_per_group
-from chanscope.operators.snapshots import combine, latest_per_key, trailing_days
+from chanscope.operators.snapshots import combine, latest_per_key, latest_snapshot, trailing_days
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
 from chanscope.plans import inputs
 
@@ -58,7 +58,8 @@ def subscriber_share(spark: SparkSession, root: str) -> DataFrame:
 def video_counts(spark: SparkSession, root: str) -> DataFrame:
     """Listed video rows per channel in the newest snapshot (the videos-published pie).
     Counts listed rows, not the channel's own video count."""
-    named = attach_channel(inputs.latest_videos(spark, root), inputs.latest_channels(spark, root))
+    named = attach_channel(inputs.latest_videos(spark, root),
+                           latest_snapshot(inputs.raw_channels(spark, root)))
     return count_videos(named).select("channel_name", "playlist_id", "video_count")
 
 
@@ -77,7 +78,7 @@ def publishing_trend(spark: SparkSession, root: str, as_of: Column | str | dt.da
     """Videos published per channel and month over the eleven months before the report
     day (the first month partial), counted on the newest snapshot only."""
     day = inputs.report_day(spark, root, as_of)
-    trend = _trend(inputs.latest_videos(spark, root), inputs.channels(spark, root), day)
+    trend = _trend(inputs.latest_videos(spark, root), inputs.raw_channels(spark, root), day)
     return trend.orderBy(*trend_order())
 
 
@@ -86,7 +87,7 @@ def publishing_trend_all_snapshots(spark: SparkSession, root: str,
     """The publishing trend counted over every snapshot day, so a video seen on n days
     counts n times: the sums a report over an unfiltered history gives."""
     day = inputs.report_day(spark, root, as_of)
-    trend = _trend(inputs.videos(spark, root), inputs.channels(spark, root), day)
+    trend = _trend(inputs.videos(spark, root), inputs.raw_channels(spark, root), day)
     return trend.orderBy(*trend_order())
 
 
