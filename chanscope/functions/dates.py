@@ -26,7 +26,7 @@ def utc_date(c: Column | str) -> Column:
 
     Computed from seconds since the epoch, so the session time zone never shifts it.
     """
-    seconds = F.unix_seconds(F.to_timestamp(_col(c)))
+    seconds = F.unix_seconds(F.try_to_timestamp(_col(c)))
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 

@@ -92,3 +92,8 @@ def test_in_thousands_and_join_ids(spark):
     got = df.select(in_thousands("v"), join_ids("ids"), join_ids("ids", 1, 1),
                     join_ids("ids", 5)).collect()
     assert [tuple(r) for r in got] == [(1.5, "a,b,c", "b", ""), (None, "", "", "")]
+
+
+def test_malformed_timestamps_give_null_not_an_error(spark):
+    df = one_column(spark, ["not a time", "2024-13-40T00:00:00Z", None])
+    assert [r[0] for r in df.select(utc_date("c")).collect()] == [None, None, None]
