@@ -92,3 +92,28 @@ def test_nothing_happens_when_mark_is_today(spark, raw):
     curation.promote(spark, videos, channels, curated)
     mark = curation.curated_load_mark(spark, curated)
     assert curation.promote(spark, videos, channels, curated, as_of=mark).count() == 0
+
+
+def test_damaged_table_raises_instead_of_reloading_everything(spark, raw):
+    videos, channels = raw
+    curated = fresh_folder(spark, "promote")
+    curation.promote(spark, videos, channels, curated)
+    folder = f"{curated}/video_details_dly/inserted_date=2026-03-02"
+    # Made-up damage for the test: a file that is not Parquet inside a partition.
+    with open(f"{folder}/part-99999-damaged.parquet", "w") as handle:
+        handle.write("not parquet")
+    with pytest.raises(Exception):
+        curation.curated_load_mark(spark, curated)
+
+
+def test_monthly_sums_add_up_to_the_newest_snapshot(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    monthly = curation.channel_monthly(spark, root)
+    latest = inputs.latest_videos(spark, root)
+    names = inputs.raw_channels(spark, root)
+    # Each video row counts once per distinct name of its channel that day.
+    expanded = latest.join(names.select("playlist_id", "inserted_date", "channel_name").distinct(),
+                           ["playlist_id", "inserted_date"], "left")
+    want = expanded.agg(F.sum("views"), F.sum("likes"), F.sum("comments")).first()
+    got = monthly.agg(F.sum("totalviews"), F.sum("totallikes"), F.sum("totalcomments")).first()
+    assert tuple(got) == tuple(want)
