@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +58,47 @@ def report_day_value(spark: SparkSession, root: str, as_of: Column | str | dt.da
         value = raw_videos(spark, root).agg(F.max("inserted_date")).first()[0]
         return date_value(value)
     return date_value(as_of)
+
+
+class Snapshots:
+    """The inputs of one job, each frame built once.
+
+    Reports combined into one plan (``report_run``) take the same bundle, so they
+    share one newest-day subquery per table and Spark can reuse the scans and
+    shuffles they have in common instead of recomputing them per report.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    @cached_property
+    def raw_videos(self) -> DataFrame:
+        return raw_videos(self.spark, self.root)
+
+    @cached_property
+    def raw_channels(self) -> DataFrame:
+        return raw_channels(self.spark, self.root)
+
+    @cached_property
+    def videos(self) -> DataFrame:
+        return type_videos(self.raw_videos.distinct())
+
+    @cached_property
+    def channels(self) -> DataFrame:
+        return type_channels(self.raw_channels.distinct())
+
+    @cached_property
+    def latest_videos(self) -> DataFrame:
+        return type_videos(latest_snapshot(self.raw_videos).distinct())
+
+    @cached_property
+    def latest_channel_rows(self) -> DataFrame:
+        return latest_snapshot(self.raw_channels)
+
+    @cached_property
+    def newest_video_day(self) -> Column:
+        return newest_day(self.raw_videos)
+
+    def report_day(self, as_of: Column | str | dt.date | None) -> Column:
+        return self.newest_video_day if as_of is None else date_value(as_of)

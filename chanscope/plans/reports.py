@@ -6,6 +6,9 @@ the video table, so reruns over the same data give the same numbers.  "Newest
 snapshot" means each table's own newest day: when the channel table lags the video
 table by a day, names found by (playlist, day) come out null, as they would in a
 report over the curated tables.
+
+Every report takes an optional ``data`` bundle of inputs; reports computed together
+pass the same bundle so their common scans and shuffles are shared.
 """
 
 from __future__ import annotations
@@ -27,45 +30,55 @@ from chanscope.operators.aggregates import (
 )
 from chanscope.operators.joins import attach_channel, attach_latest_channel, attach_playlist
 from chanscope.operators.ranking import preview, top_one_per_group, top_per_group
-from chanscope.operators.snapshots import combine, latest_per_key, latest_snapshot, trailing_days
+from chanscope.operators.snapshots import combine, latest_per_key, trailing_days
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
-from chanscope.plans import inputs
+from chanscope.plans.inputs import Snapshots, report_day_value
+
+AsOf = Column | str | dt.date | None
+
 
 def trend_order() -> list[Column]:
     """Report order of the publishing trend: channel (nulls first), then month."""
     return [F.col("channel_name").asc_nulls_first(), F.col("published_month").asc()]
 
 
-def latest_subscribers(spark: SparkSession, root: str) -> DataFrame:
+def _data(spark: SparkSession, root: str, data: Snapshots | None) -> Snapshots:
+    return data if data is not None else Snapshots(spark, root)
+
+
+def latest_subscribers(spark: SparkSession, root: str, data: Snapshots | None = None
+                       ) -> DataFrame:
     """Subscribers of each channel name from that name's newest snapshot, ties kept.
     A renamed channel appears once per name."""
-    rows = latest_per_key(inputs.channels(spark, root), "channel_name")
+    rows = latest_per_key(_data(spark, root, data).channels, "channel_name")
     return rows.select("channel_name", "subscriber")
 
 
-def latest_subscribers_by_playlist(spark: SparkSession, root: str) -> DataFrame:
+def latest_subscribers_by_playlist(spark: SparkSession, root: str,
+                                   data: Snapshots | None = None) -> DataFrame:
     """Newest subscriber count per channel keyed by its uploads playlist, so a renamed
     channel appears once, under the name stored on its newest row."""
-    rows = latest_per_key(inputs.channels(spark, root), "playlist_id")
+    rows = latest_per_key(_data(spark, root, data).channels, "playlist_id")
     return rows.select("playlist_id", "channel_name", "subscriber", "inserted_date")
 
 
-def subscriber_share(spark: SparkSession, root: str) -> DataFrame:
+def subscriber_share(spark: SparkSession, root: str, data: Snapshots | None = None
+                     ) -> DataFrame:
     """Each channel name's whole-number share of all subscribers (the acquisition pie)."""
-    return share_of_total(latest_subscribers(spark, root), "subscriber")
+    return share_of_total(latest_subscribers(spark, root, data), "subscriber")
 
 
-def video_counts(spark: SparkSession, root: str) -> DataFrame:
+def video_counts(spark: SparkSession, root: str, data: Snapshots | None = None) -> DataFrame:
     """Listed video rows per channel in the newest snapshot (the videos-published pie).
     Counts listed rows, not the channel's own video count."""
-    named = attach_channel(inputs.latest_videos(spark, root),
-                           latest_snapshot(inputs.raw_channels(spark, root)))
+    d = _data(spark, root, data)
+    named = attach_channel(d.latest_videos, d.latest_channel_rows)
     return count_videos(named).select("channel_name", "playlist_id", "video_count")
 
 
-def video_share(spark: SparkSession, root: str) -> DataFrame:
+def video_share(spark: SparkSession, root: str, data: Snapshots | None = None) -> DataFrame:
     """Each channel's whole-number share of the newest snapshot's video rows."""
-    return share_of_total(video_counts(spark, root), "video_count")
+    return share_of_total(video_counts(spark, root, data), "video_count")
 
 
 def _trend(videos: DataFrame, channels: DataFrame, as_of: Column) -> DataFrame:
@@ -73,96 +86,99 @@ def _trend(videos: DataFrame, channels: DataFrame, as_of: Column) -> DataFrame:
     return count_by_month(attach_channel(window, channels))
 
 
-def publishing_trend(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
-                     ) -> DataFrame:
+def publishing_trend(spark: SparkSession, root: str, as_of: AsOf = None,
+                     data: Snapshots | None = None) -> DataFrame:
     """Videos published per channel and month over the eleven months before the report
     day (the first month partial), counted on the newest snapshot only."""
-    day = inputs.report_day(spark, root, as_of)
-    trend = _trend(inputs.latest_videos(spark, root), inputs.raw_channels(spark, root), day)
+    d = _data(spark, root, data)
+    trend = _trend(d.latest_videos, d.raw_channels, d.report_day(as_of))
     return trend.orderBy(*trend_order())
 
 
-def publishing_trend_all_snapshots(spark: SparkSession, root: str,
-                                   as_of: Column | str | dt.date | None = None) -> DataFrame:
+def publishing_trend_all_snapshots(spark: SparkSession, root: str, as_of: AsOf = None,
+                                   data: Snapshots | None = None) -> DataFrame:
     """The publishing trend counted over every snapshot day, so a video seen on n days
     counts n times: the sums a report over an unfiltered history gives."""
-    day = inputs.report_day(spark, root, as_of)
-    trend = _trend(inputs.videos(spark, root), inputs.raw_channels(spark, root), day)
+    d = _data(spark, root, data)
+    trend = _trend(d.videos, d.raw_channels, d.report_day(as_of))
     return trend.orderBy(*trend_order())
 
 
-def month_axis(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
-               ) -> DataFrame:
+def month_axis(spark: SparkSession, root: str, as_of: AsOf = None,
+               data: Snapshots | None = None) -> DataFrame:
     """Distinct months of the publishing trend with their labels, in calendar order."""
-    return axis_of(publishing_trend(spark, root, as_of))
+    return axis_of(publishing_trend(spark, root, as_of, data))
 
 
-def trend_matrix(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
-                 ) -> DataFrame:
+def trend_matrix(spark: SparkSession, root: str, as_of: AsOf = None,
+                 data: Snapshots | None = None) -> DataFrame:
     """The publishing trend as a full month-by-channel grid with zeros for gaps."""
-    day = inputs.report_day_value(spark, root, as_of)
-    return grid_of(publishing_trend(spark, root, day), day, 11)
+    day = report_day_value(spark, root, as_of)
+    return grid_of(publishing_trend(spark, root, day, data), day, 11)
 
 
-def report_preview(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None,
-                   n: int = 10) -> DataFrame:
+def report_preview(spark: SparkSession, root: str, as_of: AsOf = None, n: int = 10,
+                   data: Snapshots | None = None) -> DataFrame:
     """The first ``n`` rows of the publishing trend in report order."""
-    return preview(publishing_trend(spark, root, as_of), trend_order(), n)
-
+    return preview(publishing_trend(spark, root, as_of, data), trend_order(), n)
 
-def _metrics_with_playlists(spark: SparkSession, root: str) -> DataFrame:
-    latest = inputs.latest_videos(spark, root)
-    metrics = latest.select("video_id", "inserted_date", "views")
-    return attach_playlist(metrics, latest)
 
-
-def most_watched(spark: SparkSession, root: str) -> DataFrame:
+def most_watched(spark: SparkSession, root: str, data: Snapshots | None = None) -> DataFrame:
     """Each channel's most-viewed videos in the newest snapshot, ties kept.
 
     Views come from the metrics rows; each is paired with every playlist its video
     has that day, the maximum per playlist is found by aggregation and joined back,
     and names come from the channel table's own newest day by playlist alone.
     """
-    top = top_one_per_group(_metrics_with_playlists(spark, root), "playlist_id", "views")
-    named = attach_latest_channel(top, inputs.raw_channels(spark, root).distinct())
+    d = _data(spark, root, data)
+    latest = d.latest_videos
+    paired = attach_playlist(latest.select("video_id", "inserted_date", "views"), latest)
+    top = top_one_per_group(paired, "playlist_id", "views")
+    named = attach_latest_channel(top, d.raw_channels.distinct())
     return named.select("channel_name", F.col("views"), "video_id")
 
 
-def top_k_videos(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_k_videos(spark: SparkSession, root: str, k: int = 10, data: Snapshots | None = None
+                 ) -> DataFrame:
     """Each channel's ``k`` highest view counts in the newest snapshot with every video
     sharing them (dense rank, nulls last)."""
-    ranked = top_per_group(inputs.latest_videos(spark, root), "playlist_id", "views", k)
-    named = attach_latest_channel(ranked, inputs.raw_channels(spark, root).distinct())
+    d = _data(spark, root, data)
+    ranked = top_per_group(d.latest_videos, "playlist_id", "views", k)
+    named = attach_latest_channel(ranked, d.raw_channels.distinct())
     return named.select("channel_name", "playlist_id", "video_id", "views",
                         F.col("rank").cast("int"))
 
 
-def channel_monthly_rows(spark: SparkSession, root: str, snapshots: str = "latest"
-                         ) -> DataFrame:
+def channel_monthly_rows(spark: SparkSession, root: str, snapshots: str = "latest",
+                         data: Snapshots | None = None) -> DataFrame:
     """Counter sums per channel name, playlist and month of publication.
 
     ``snapshots="latest"`` sums the newest snapshot only (lifetime totals must not be
     added across days); ``"all"`` sums every day, counting a video once per day seen.
     """
-    vids = inputs.latest_videos(spark, root) if snapshots == "latest" \
-        else inputs.videos(spark, root)
-    named = attach_channel(vids, inputs.raw_channels(spark, root))
+    d = _data(spark, root, data)
+    vids = d.latest_videos if snapshots == "latest" else d.videos
+    named = attach_channel(vids, d.raw_channels)
     return monthly_sums(named).select("channel_name", "playlist_id", "published_month",
                                       "totalviews", "totallikes", "totalfavorite",
                                       "totalcomments")
 
 
-def channel_monthly_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def channel_monthly_all_snapshots(spark: SparkSession, root: str,
+                                  data: Snapshots | None = None) -> DataFrame:
     """Monthly sums over every snapshot day (each video counted once per day it appears)."""
-    return channel_monthly_rows(spark, root, "all")
+    return channel_monthly_rows(spark, root, "all", data)
 
 
-def monthly_views(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None,
-                  monthly: DataFrame | None = None) -> DataFrame:
+def monthly_views(spark: SparkSession, root: str, as_of: AsOf = None,
+                  monthly: DataFrame | None = None, data: Snapshots | None = None
+                  ) -> DataFrame:
     """Monthly view totals in thousands per channel for the twelve whole months ending
-    with the report day's month, in month order; no top-n limit."""
-    day = inputs.report_day(spark, root, as_of)
-    rows = monthly if monthly is not None else channel_monthly_rows(spark, root)
+    with the report day's month, in month order; no top-n limit.  ``monthly`` may be
+    the curated monthly table; by default it is computed from the newest snapshot."""
+    d = _data(spark, root, data)
+    day = d.report_day(as_of)
+    rows = monthly if monthly is not None else channel_monthly_rows(spark, root, data=d)
     window = rows.where(F.col("published_month").between(month_key(months_before(day, 11)),
                                                          month_key(day)))
     return (window.select("channel_name", in_thousands("totalviews").alias("totalviews"),
@@ -171,70 +187,71 @@ def monthly_views(spark: SparkSession, root: str, as_of: Column | str | dt.date
             .orderBy("published_month"))
 
 
-def channel_series(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None
-                   ) -> DataFrame:
+def channel_series(spark: SparkSession, root: str, as_of: AsOf = None,
+                   data: Snapshots | None = None) -> DataFrame:
     """Each channel's monthly views as one month-ordered series (the bar charts)."""
-    rows = monthly_views(spark, root, as_of)
-    return series_of(rows, "channel_name")
+    return series_of(monthly_views(spark, root, as_of, data=data), "channel_name")
 
 
-def approx_distinct_videos(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_videos(spark: SparkSession, root: str, rsd: float = 0.01,
+                           data: Snapshots | None = None) -> DataFrame:
     """Estimated distinct videos each channel listed over all snapshots."""
-    return approx_distinct(inputs.raw_videos(spark, root), "playlist_id", "video_id", rsd,
+    return approx_distinct(_data(spark, root, data).raw_videos, "playlist_id", "video_id", rsd,
                            "estimated_videos")
 
 
-def views_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def views_quantiles(spark: SparkSession, root: str, data: Snapshots | None = None
+                    ) -> DataFrame:
     """Median, 90th and 99th percentile of views per channel in the newest snapshot."""
-    return approx_quantiles(inputs.latest_videos(spark, root), "playlist_id", "views",
+    return approx_quantiles(_data(spark, root, data).latest_videos, "playlist_id", "views",
                             {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def report_run(spark: SparkSession, root: str, as_of: Column | str | dt.date | None = None,
-               out: str | None = None) -> DataFrame:
+def engagement_rate(spark: SparkSession, root: str, data: Snapshots | None = None
+                    ) -> DataFrame:
+    """Per channel in the newest snapshot: listed videos, total views, likes and
+    comments, and likes and comments per thousand views (null without views)."""
+    latest = _data(spark, root, data).latest_videos
+    totals = latest.where(F.col("playlist_id").isNotNull()).groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+    per_k = F.when(F.col("views") > 0, F.lit(1000.0) / F.col("views"))
+    return totals.select("playlist_id", "videos", "views", "likes", "comments",
+                         (F.col("likes") * per_k).alias("likes_per_1k_views"),
+                         (F.col("comments") * per_k).alias("comments_per_1k_views"))
+
+
+def report_run(spark: SparkSession, root: str, as_of: AsOf = None, out: str | None = None
+               ) -> DataFrame:
     """All five reports in one job, as the long table of numbers their charts draw:
     ``report``, ``series`` (the channel), ``x`` (label) and ``y`` (value).
 
-    The five plans share their scans, and one action computes every chart.  With
-    ``out``, the table is also written there as JSON lines, one folder per report,
-    for chart code to pick up, and the written table is returned.
+    The five reports share one input bundle, so the newest snapshot is de-duplicated
+    once and one action computes every chart.  With ``out``, the table is also
+    written there as JSON lines, one folder per report, for chart code to pick up,
+    and the written table is returned.
     """
-    day = inputs.report_day_value(spark, root, as_of)
+    data = Snapshots(spark, root)
+    day = report_day_value(spark, root, as_of)
 
     def long(df: DataFrame, report: str, series: Column, x: Column, y: Column) -> DataFrame:
         return df.select(F.lit(report).alias("report"), series.cast("string").alias("series"),
                          x.cast("string").alias("x"), y.cast("double").alias("y"))
 
-    subs = subscriber_share(spark, root)
-    counts = video_share(spark, root)
-    trend = trend_matrix(spark, root, day)
-    watched = most_watched(spark, root)
-    views = monthly_views(spark, root, day)
     parts = [
-        long(subs, "subscribers", F.col("channel_name"), F.lit("share_pct"), F.col("share_pct")),
-        long(counts, "videos_published", F.col("channel_name"), F.col("playlist_id"),
-             F.col("share_pct")),
-        long(trend, "publishing_trend", F.col("channel_name"), F.col("publishedmonthyear"),
-             F.col("video_counts")),
-        long(watched, "most_watched", F.col("channel_name"), F.col("video_id"), F.col("views")),
-        long(views, "monthly_views", F.col("channel_name"), F.col("publishedmonthyear"),
-             F.col("totalviews")),
+        long(subscriber_share(spark, root, data), "subscribers", F.col("channel_name"),
+             F.lit("share_pct"), F.col("share_pct")),
+        long(video_share(spark, root, data), "videos_published", F.col("channel_name"),
+             F.col("playlist_id"), F.col("share_pct")),
+        long(trend_matrix(spark, root, day, data), "publishing_trend", F.col("channel_name"),
+             F.col("publishedmonthyear"), F.col("video_counts")),
+        long(most_watched(spark, root, data), "most_watched", F.col("channel_name"),
+             F.col("video_id"), F.col("views")),
+        long(monthly_views(spark, root, day, data=data), "monthly_views",
+             F.col("channel_name"), F.col("publishedmonthyear"), F.col("totalviews")),
     ]
     charts = combine(parts)
     if out is None:
         return charts
     charts.write.mode("overwrite").partitionBy("report").json(out)
     return spark.read.schema(charts.schema).json(out).select(*charts.columns)
-
-
-def engagement_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per channel in the newest snapshot: listed videos, total views, likes and
-    comments, and likes and comments per thousand views (null without views)."""
-    totals = inputs.latest_videos(spark, root).where(F.col("playlist_id").isNotNull()) \
-        .groupBy("playlist_id").agg(
-            F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
-            F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
-    per_k = F.when(F.col("views") > 0, F.lit(1000.0) / F.col("views"))
-    return totals.select("playlist_id", "videos", "views", "likes", "comments",
-                         (F.col("likes") * per_k).alias("likes_per_1k_views"),
-                         (F.col("comments") * per_k).alias("comments_per_1k_views"))
