@@ -38,11 +38,6 @@ def latest_videos(spark: SparkSession, root: str) -> DataFrame:
     return type_videos(latest_snapshot(raw_videos(spark, root)).distinct())
 
 
-def latest_channels(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed channel rows of the channel table's own newest day."""
-    return type_channels(latest_snapshot(raw_channels(spark, root)).distinct())
-
-
 def report_day(spark: SparkSession, root: str, as_of: Column | str | dt.date | None) -> Column:
     """The report day: the given date, else the newest snapshot day of the videos."""
     if as_of is None:
