@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
-# partitions from runtime sizes, the skew-join rule splits oversized partitions, dynamic partition
-# overwrite replaces only the partitions a write touches, the cleaner removes
-# reliable-checkpoint files once nothing references them, and a UTC session keeps
-# date arithmetic independent of the host's zone.
+# partitions from runtime sizes, the skew-join rule splits oversized partitions,
+# dynamic partition overwrite replaces only the partitions a write touches, the
+# cleaner removes reliable-checkpoint files once nothing references them, and a
+# UTC session keeps date arithmetic independent of the host's zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
