@@ -3,8 +3,8 @@
 The state is a Parquet table partitioned by a hash bucket of the key.  An upsert
 reads only the buckets its updates touch, keeps each key's rows at the greatest
 order value (ties kept, exact repeats once), materialises the result with a
-reliable checkpoint so the write no longer depends on the files it replaces, and
-overwrites just those buckets.  Re-applying an update, or applying updates in any
+reliable checkpoint so the write no longer depends on the files it replaces (not
+needed for the first write), and overwrites just those buckets.  Re-applying an update, or applying updates in any
 order, gives the same state; an older row never replaces a newer one.
 """
 
@@ -36,8 +36,10 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
         touched = incoming.select(BUCKET).distinct()
         incoming = incoming.unionByName(current.join(touched, BUCKET, "left_semi"))
     merged = latest_per_key(incoming.distinct(), key, order)
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    if current is not None:
+        # The merge reads the buckets it replaces: cut that lineage first.
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     write_curated(merged, path, [BUCKET], tie_breaker=key)
 
 

@@ -1,14 +1,17 @@
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
 from chanscope.plans import inputs, reports
 
 
-def test_quantiles_are_within_one_percent_of_rank(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_are_within_one_percent_of_rank(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     got = {r.playlist_id: r for r in reports.views_quantiles(spark, root).collect()}
     latest = inputs.latest_videos(spark, root).where(F.col("views").isNotNull())
     values = {}
@@ -33,8 +36,9 @@ def test_small_groups_are_exact(spark):
     assert got == {"a": (4, 7, 7), "b": (4, 4, 4)}
 
 
-def test_distinct_estimate_within_five_percent(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_estimate_within_five_percent(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     raw = inputs.raw_videos(spark, root)
     exact = {r.playlist_id: r.n for r in raw.where(F.col("playlist_id").isNotNull())
              .groupBy("playlist_id").agg(F.count_distinct("video_id").alias("n")).collect()}
