@@ -3,6 +3,7 @@
     python -m chanscope most_watched --root /data/landing --out /data/reports/most_watched
     python -m chanscope publishing_trend --root /data/landing --show 20
     python -m chanscope --list
+    python -m chanscope --root /data/landing --sql "SELECT dept, avg(salary) FROM employees GROUP BY dept"
 
 The result is written as Parquet to ``--out`` (``--format csv`` for header CSV) or
 printed with ``--show``.  An existing ``--out`` is never replaced: the run stops
@@ -17,6 +18,8 @@ import inspect
 import sys
 
 from chanscope.plans import collection, curation, employees, history, quality, reports, staging
+from chanscope.session import build_session
+from chanscope.sources.tables import register_tables
 from chanscope.streaming import arrivals, channel_state
 
 MODULES = (reports, staging, curation, collection, history, quality, employees)
@@ -48,17 +51,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from launcher")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--sql", help="ad hoc SQL over the input tables, exposed as views")
     args = parser.parse_args(argv)
     registry = jobs()
+    if args.sql:
+        if not args.root:
+            parser.error("--sql needs --root")
+        spark = build_session("chanscope-sql", master=args.master)
+        register_tables(spark, args.root)
+        return _emit(spark.sql(args.sql), args)
     if args.list or not args.job:
         print("\n".join(sorted(registry)))
         return 0
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing --root")
-    from chanscope.session import build_session
-
     spark = build_session(f"chanscope-{args.job}", master=args.master)
-    result = registry[args.job](spark, args.root)
+    return _emit(registry[args.job](spark, args.root), args)
+
+
+def _emit(result, args) -> int:
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

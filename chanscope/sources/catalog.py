@@ -47,3 +47,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
              ) -> DataFrame:
     """Read a plain CSV file or folder with a fixed schema, for ad hoc SQL."""
     return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+
+
+def sql_over(spark: SparkSession, frames: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run ad hoc SQL over the given frames, each exposed under its view name."""
+    register_views(frames)
+    return spark.sql(query)

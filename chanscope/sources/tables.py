@@ -39,3 +39,19 @@ def stream(spark: SparkSession, root: str, name: str, files_per_batch: int | Non
         folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
+
+
+def register_tables(spark: SparkSession, root: str, names: list[str] | None = None
+                    ) -> dict[str, DataFrame]:
+    """Expose the input tables of ``root`` to SQL as temporary views named like the
+    tables (all known tables present under ``root`` by default)."""
+    frames = {}
+    for name in names or list(TABLES):
+        path = table_path(root, name)
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if names is None and not jvm_path.getFileSystem(
+                spark._jsc.hadoopConfiguration()).exists(jvm_path):
+            continue
+        frames[name] = load(spark, root, name)
+        frames[name].createOrReplaceTempView(name)
+    return frames

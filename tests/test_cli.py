@@ -20,3 +20,13 @@ def test_cli_writes_a_result_and_refuses_to_overwrite(spark, data_root, tmp_path
         assert "already exists" in str(err).lower() or "path_already_exists" in str(err).lower()
     else:
         raise AssertionError("an existing output folder was replaced")
+
+
+def test_cli_runs_ad_hoc_sql_over_the_tables(spark, data_root, tmp_path):
+    out = str(tmp_path / "means")
+    root = os.path.join(data_root, "sf0.001")
+    sql = "SELECT dept, avg(salary) AS avg_salary FROM employees GROUP BY dept"
+    assert main(["--root", root, "--sql", sql, "--out", out]) == 0
+    got = {r.dept: r.avg_salary for r in spark.read.parquet(out).collect()}
+    want = {r.dept: r.avg_salary for r in spark.sql(sql).collect()}
+    assert got == want and got

@@ -47,3 +47,16 @@ def test_curated_dynamic_overwrite_and_full_replace(spark):
     assert sorted(r.views for r in read_curated(spark, out, schema).collect()) == [1, 9]
     write_curated(b, out, ["inserted_date"], replace_all=True)
     assert [r.views for r in read_curated(spark, out, schema).collect()] == [9]
+
+
+def test_plain_csv_exposed_to_sql(spark):
+    from chanscope.sources.catalog import read_csv, sql_over
+
+    folder = fresh_folder(spark, "csv-sql")
+    rows = [(1, "Sales", 100.0), (2, "Sales", 300.0), (3, "Ops", None), (4, None, 50.0)]
+    spark.createDataFrame(rows, schemas.EMPLOYEES).write.option("header", "true").csv(folder)
+    staff = read_csv(spark, folder, schemas.EMPLOYEES)
+    ranked = sql_over(spark, {"staff": staff},
+                      "SELECT emp_id, dense_rank() OVER (PARTITION BY dept ORDER BY salary DESC) "
+                      "AS r FROM staff")
+    assert sorted(map(tuple, ranked.collect())) == [(1, 2), (2, 1), (3, 1), (4, 1)]
