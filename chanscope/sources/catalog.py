@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def _literal(value: str) -> str:
+    """A SQL string literal; quotes, backslashes and control characters escaped."""
+    chars = []
+    for c in value:
+        if c in "'\\" or not c.isprintable():
+            chars.append(f"\\u{ord(c):04x}")
+        else:
+            chars.append(c)
+    return "'" + "".join(chars) + "'"
+
+
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -15,12 +26,12 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
                    options: dict[str, str] | None = None) -> None:
     """Create a catalog table over an existing folder if it is not there yet, then
     make every partition present in the folder visible (see ``refresh_partitions``)."""
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    opts = ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in (options or {}).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING {fmt} "
         + (f"OPTIONS ({opts}) " if opts else "")
         + (f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else "")
-        + f"LOCATION '{path}'")
+        + f"LOCATION {_literal(path)}")
     if partition_by:
         refresh_partitions(spark, name)
 
