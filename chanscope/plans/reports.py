@@ -227,9 +227,9 @@ def report_run(spark: SparkSession, root: str, as_of: AsOf = None, out: str | No
     ``report``, ``series`` (the channel), ``x`` (label) and ``y`` (value).
 
     The five reports share one input bundle, so the newest snapshot is de-duplicated
-    once and one action computes every chart.  With ``out``, the table is also
-    written there as JSON lines, one folder per report, for chart code to pick up,
-    and the written table is returned.
+    once and one action computes every chart.  With ``out`` (a folder that must not
+    exist yet), the table is also written there as JSON lines, one folder per
+    report, for chart code to pick up, and the written table is returned.
     """
     data = Snapshots(spark, root)
     day = report_day_value(spark, root, as_of)
@@ -253,5 +253,5 @@ def report_run(spark: SparkSession, root: str, as_of: AsOf = None, out: str | No
     charts = combine(parts)
     if out is None:
         return charts
-    charts.write.mode("overwrite").partitionBy("report").json(out)
+    charts.write.mode("errorifexists").partitionBy("report").json(out)
     return spark.read.schema(charts.schema).json(out).select(*charts.columns)

@@ -35,3 +35,20 @@ def test_report_run_holds_each_report(spark, data_root):
     assert len(by_report["publishing_trend"]) == grid
     assert set(by_report) == {"subscribers", "videos_published", "publishing_trend",
                               "most_watched", "monthly_views"}
+
+
+def test_report_run_writes_chart_data_once(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "charts")
+    written = reports.report_run(spark, root, out=out)
+    assert written.count() == reports.report_run(spark, root).count()
+    assert sorted(p.name for p in tmp_path.joinpath("charts").iterdir()
+                  if p.name.startswith("report=")) == [
+        "report=monthly_views", "report=most_watched", "report=publishing_trend",
+        "report=subscribers", "report=videos_published"]
+    try:
+        reports.report_run(spark, root, out=out)
+    except Exception as err:
+        assert "exist" in str(err).lower()
+    else:
+        raise AssertionError("existing chart data was replaced")
