@@ -8,9 +8,14 @@ per-channel steps run over one row per channel and day, never over video rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanscope.functions import months_before
+from chanscope.functions.dates import date_value
+
 
 def _previous_day(days: DataFrame, key: list[str], col: str = "inserted_date",
                   out: str = "prev_date") -> DataFrame:
@@ -130,3 +135,45 @@ def channel_churn(videos: DataFrame) -> DataFrame:
         F.count_if(F.col("_now")).alias("listed_videos"),
         F.count_if(F.col("_now") & F.col("_before").isNull()).alias("videos_added"),
         F.count_if(F.col("_before") & F.col("_now").isNull()).alias("videos_vanished"))
+
+
+def subscriber_milestones(channels: DataFrame) -> DataFrame:
+    """First snapshot day each channel (uploads playlist) had at least 10**k
+    subscribers, for every power of ten it reached.
+
+    Each row expands into the milestones it passes (at most 19 for a 64-bit count)
+    and the first day per (channel, milestone) is a plain two-phase aggregate.
+    """
+    rows = channels.where(F.col("playlist_id").isNotNull() & (F.col("subscriber") >= 10))
+    digits = F.length(F.col("subscriber").cast("string"))
+    passed = rows.select("playlist_id", "inserted_date",
+                         F.explode(F.sequence(F.lit(1), digits - 1)).alias("power"))
+    return (passed.groupBy("playlist_id", "power")
+            .agg(F.min("inserted_date").alias("first_date"))
+            .select("playlist_id", F.pow(F.lit(10), F.col("power")).cast("bigint")
+                    .alias("milestone"), "first_date"))
+
+
+def publish_cadence(videos: DataFrame, as_of: Column | str | dt.date, months: int = 12
+                    ) -> DataFrame:
+    """Per channel: publishing days in the ``months`` months up to ``as_of``, videos
+    published on them, and the median gap in days between consecutive publishing
+    days (null with fewer than two).
+
+    Videos are first reduced to distinct (channel, publishing day) pairs, so each
+    channel's gap window holds at most one row per day of the period however many
+    videos it publishes.
+    """
+    end = date_value(as_of)
+    window = videos.where(F.col("playlist_id").isNotNull()
+                          & (F.col("published_date") > months_before(end, months))
+                          & (F.col("published_date") <= end))
+    days = window.groupBy("playlist_id", "published_date").agg(
+        F.count(F.lit(1)).alias("_videos"))
+    w = Window.partitionBy("playlist_id").orderBy("published_date")
+    gaps = days.withColumn("_gap", F.datediff("published_date",
+                                              F.lag("published_date").over(w)))
+    return gaps.groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("publishing_days"),
+        F.sum("_videos").alias("videos"),
+        F.median("_gap").alias("median_gap_days"))

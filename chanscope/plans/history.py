@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chanscope import schemas
@@ -67,3 +69,16 @@ def channel_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and collected day: videos listed, added and gone since the
     channel's previous collected day."""
     return hist.channel_churn(inputs.raw_videos(spark, root))
+
+
+def subscriber_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """First snapshot day each channel reached each power of ten of subscribers."""
+    return hist.subscriber_milestones(type_channels(inputs.raw_channels(spark, root)))
+
+
+def publish_cadence(spark: SparkSession, root: str, as_of: str | dt.date | None = None
+                    ) -> DataFrame:
+    """Per channel, publishing days, videos and the median gap between publishing days
+    over the twelve months up to the report day, from the newest snapshot."""
+    return hist.publish_cadence(inputs.latest_videos(spark, root),
+                                inputs.report_day(spark, root, as_of), 12)
