@@ -39,3 +39,25 @@ def test_month_filter_prunes_curated_partitions(spark, data_root):
     monthly = curation.channel_monthly(spark, root, curated)
     views = reports.monthly_views(spark, root, "2026-03-14", monthly=monthly)
     assert "PartitionFilters: [isnotnull(published_month" in plan(views)
+
+
+def test_newest_day_filter_reaches_the_scan(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    text = plan(staging.latest_snapshot(spark, root))
+    assert "EqualTo(inserted_date,ScalarSubquery" in text
+
+
+def test_most_watched_uses_no_window(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    text = plan(reports.most_watched(spark, root))
+    assert "Window" not in text
+    assert "LeftSemi" in text
+
+
+def test_salary_rank_windows_only_distinct_pairs(spark, data_root):
+    from chanscope.plans import employees
+
+    root = os.path.join(data_root, "sf0.001")
+    text = plan(employees.rank_within(spark, root))
+    window_part = text[text.index("Window"):]
+    assert "HashAggregate" in window_part
