@@ -47,14 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     executors on other hosts.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    current = sc._jsc.sc().getCheckpointDir()
+    active = current.get() if current.isDefined() else None
+    root = sc.getConf().get("spark.checkpoint.dir", None) or active
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="chanscope-")
+    if not active:
         sc.setCheckpointDir(root)
     return root
 
