@@ -46,6 +46,8 @@ from chanscope.session import fresh_folder
 from chanscope.sources import raw_csv
 from chanscope.sources.catalog import register_table
 from chanscope.sources.curated import read_curated, try_read_curated, write_curated
+from chanscope.sources.tables import load
+from chanscope.streaming.arrivals import late_arrivals, route_arrivals
 
 CHANNEL_DATA = "channel_data"
 VIDEO_DETAILS = "video_details"
@@ -231,3 +233,20 @@ def register_raw_videos(spark: SparkSession, name: str, path: str) -> None:
     partition landed so far visible."""
     register_table(spark, name, path, schemas.RAW_VIDEO, raw_csv.VIDEO_PARTITIONS, fmt="csv",
                    options=raw_csv.READ_OPTIONS)
+
+
+def late_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Snapshot days with files that arrived after files of a newer day (one small
+    distinct list: at most one value per snapshot day)."""
+    flagged = late_arrivals(route_arrivals(load(spark, root, "arrivals")))
+    return sorted(r[0] for r in flagged.select("inserted_date").distinct().collect())
+
+
+def promote_late_arrivals(spark: SparkSession, root: str, curated_root: str | None = None,
+                          database: str | None = None) -> DataFrame:
+    """Re-promote every snapshot day that received a late file, so files a load-mark
+    run skipped reach the curated tables; other days are left as they are."""
+    curated_root = curated_root or fresh_folder(spark, "curated")
+    return promote(spark, inputs.raw_videos(spark, root), inputs.raw_channels(spark, root),
+                   curated_root, days=late_days(spark, root),
+                   database=database or _scratch_database())
