@@ -141,3 +141,22 @@ def test_routing_as_a_stream_equals_the_batch(spark, data_root):
     batch = arrivals.route_arrivals(load(spark, root, "arrivals"))
     assert sorted(map(tuple, streamed.collect()), key=str) == \
         sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_raw_folder_stream_reloads_touched_partitions_in_full(spark, data_root):
+    from chanscope.operators.typing import type_videos
+    from chanscope.sources.raw_csv import write_raw_videos
+    from chanscope.streaming.raw_folder import ingest_raw_folder
+
+    root = os.path.join(data_root, "sf0.001")
+    raw = load(spark, root, "video_snapshots")
+    landing = fresh_folder(spark, "raw-landing")
+    work = fresh_folder(spark, "raw-ingest-test")
+    table, ckpt = f"{work}/table", f"{work}/ckpt"
+    cut = F.lit("2026-03-07").cast("date")
+    write_raw_videos(raw.where(F.col("inserted_date") <= cut), landing)
+    ingest_raw_folder(spark, landing, table, ckpt, files_per_batch=5)
+    write_raw_videos(raw.where(F.col("inserted_date") > cut), landing)
+    got = ingest_raw_folder(spark, landing, table, ckpt, files_per_batch=5)
+    want = type_videos(raw.distinct())
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
