@@ -156,3 +156,13 @@ def test_stamp_combine_and_published_date(spark):
     stamped = snapshots.stamp_snapshot(with_published_date(both), "2024-09-10")
     got = [tuple(r) for r in stamped.select("id", "published_date", "inserted_date").collect()]
     assert got == [("x", D(2024, 8, 31), D(2024, 9, 10))] * 2
+
+
+def test_wide_trend_grid_has_one_column_per_channel(spark):
+    trend = spark.createDataFrame([("a", 3, 202402, "Feb 2024"), ("b", 1, 202401, "Jan 2024")],
+                                  "channel_name string, video_counts bigint, published_month int, "
+                                  "publishedmonthyear string")
+    wide = aggregates.trend_matrix_wide(aggregates.trend_matrix(trend, D(2024, 2, 10), 1))
+    assert wide.columns == ["published_month", "publishedmonthyear", "a", "b"]
+    assert [tuple(r) for r in wide.collect()] == [(202401, "Jan 2024", 0, 1),
+                                                  (202402, "Feb 2024", 3, 0)]
