@@ -152,13 +152,15 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
     if database:
         register_curated(spark, curated_root, database)
 
-    written = {CHANNEL_DATA: new_channels, VIDEO_DETAILS: new_videos,
-               VIDEO_DETAILS_DLY: new_videos}
+    # The days written are few (one value per calendar day), so they become a
+    # literal partition filter: the counts read only those days' folders.
+    video_days = [r[0] for r in new_videos.select("inserted_date").distinct().collect()]
+    channel_days = [r[0] for r in new_channels.select("inserted_date").distinct().collect()]
+    written = {CHANNEL_DATA: channel_days, VIDEO_DETAILS: video_days,
+               VIDEO_DETAILS_DLY: video_days}
     parts = []
-    for table, source in written.items():
-        written_days = source.select("inserted_date").distinct()
-        held = read_table(spark, curated_root, table).join(written_days, "inserted_date",
-                                                            "left_semi")
+    for table, written_days in written.items():
+        held = on_days(read_table(spark, curated_root, table), written_days)
         parts.append(held.groupBy("inserted_date").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(table).alias("table_name"), "inserted_date", "row_count"))
     parts.append(monthly.agg(F.count(F.lit(1)).alias("row_count")).select(
