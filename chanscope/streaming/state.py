@@ -33,8 +33,11 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
     state_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType(), True)])
     current = try_read_curated(spark, path, state_schema)
     if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        incoming = incoming.unionByName(current.join(touched, BUCKET, "left_semi"))
+        # At most ``buckets`` values: a literal partition filter on the state table.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        incoming = incoming.unionByName(current.where(F.col(BUCKET).isin(*touched)))
     merged = latest_per_key(incoming.distinct(), key, order)
     if current is not None:
         # The merge reads the buckets it replaces: cut that lineage first.
