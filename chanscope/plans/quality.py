@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from chanscope import schemas
@@ -16,18 +17,20 @@ from chanscope.sources.curated import read_curated, write_curated
 def invalid_video_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantine raw video rows that break a snapshot rule, each with its reasons.
 
-    The quarantined rows and the clean rows are written apart (Parquet folders
-    ``quarantine`` and ``clean`` under ``out``, by default a fresh work folder), and
-    the quarantine is returned as read back.
+    One pass writes every raw row, with its reasons, to a Parquet table under
+    ``out`` (by default a fresh work folder) partitioned by ``status``: the
+    quarantined rows land in ``status=quarantine``, apart from ``status=clean``.
+    The quarantine is returned as read back, which scans only its own partition.
     """
     out = out or fresh_folder(spark, "invalid-video-rows")
-    raw = inputs.raw_videos(spark, root)
-    bad = q.invalid_video_rows(raw)
-    write_curated(bad, f"{out}/quarantine", [], replace_all=True)
-    write_curated(q.valid_video_rows(raw), f"{out}/clean", [], replace_all=True)
+    checked = q.with_reasons(inputs.raw_videos(spark, root)).withColumn(
+        "status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
+    write_curated(checked, out, ["status"], replace_all=True, tie_breaker="inserted_date")
     schema = StructType(schemas.RAW_VIDEO.fields
-                        + [StructField("reasons", ArrayType(StringType()), True)])
-    return read_curated(spark, f"{out}/quarantine", schema)
+                        + [StructField("reasons", ArrayType(StringType()), True),
+                           StructField("status", StringType(), True)])
+    table = read_curated(spark, out, schema)
+    return table.where(F.col("status") == "quarantine").drop("status")
 
 
 def repeated_video_rows(spark: SparkSession, root: str) -> DataFrame:
