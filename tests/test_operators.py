@@ -166,3 +166,17 @@ def test_wide_trend_grid_has_one_column_per_channel(spark):
     assert wide.columns == ["published_month", "publishedmonthyear", "a", "b"]
     assert [tuple(r) for r in wide.collect()] == [(202401, "Jan 2024", 0, 1),
                                                   (202402, "Feb 2024", 3, 0)]
+
+
+def test_invalid_and_valid_rows_partition_the_input(spark):
+    from chanscope import schemas
+    from chanscope.operators.quality import invalid_video_rows, valid_video_rows
+
+    rows = [("v1", "t", D(2024, 1, 1), "12", "1", "0", "", "p", D(2024, 1, 2)),
+            ("v2", "t", D(2024, 1, 3), "12.5", None, "0", "1", None, D(2024, 1, 2)),
+            ("v3", "t", D(2024, 1, 1), "7.0", "2", "0.0", "3", "p", D(2024, 1, 2))]
+    df = spark.createDataFrame(rows, schemas.RAW_VIDEO)
+    bad = {r.video_id: r.reasons for r in invalid_video_rows(df).collect()}
+    good = sorted(r.video_id for r in valid_video_rows(df).collect())
+    assert bad == {"v2": ["bad_counter", "no_playlist", "published_after_snapshot"]}
+    assert good == ["v1", "v3"]
