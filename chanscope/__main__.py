@@ -4,8 +4,14 @@
     python -m chanscope publishing_trend --root /data/landing --show 20
     python -m chanscope --list
     python -m chanscope --root /data/landing --sql "SELECT dept, avg(salary) FROM employees GROUP BY dept"
+    python -m chanscope ingest_arrivals --root /data/landing --out /data/curated/video_details \
+        --checkpoint /data/checkpoints/ingest --follow "1 minute"
 
-The result is written as Parquet to ``--out`` (``--format csv`` for header CSV) or
+With ``--follow``, a streaming job (``ingest_arrivals``, ``ingest_raw_folder``,
+``route_arrivals``, ``stream_channel_latest``) keeps running and polls for new files
+at that interval, writing to ``--out`` with progress in ``--checkpoint``.
+
+Otherwise the result is written as Parquet to ``--out`` (``--format csv`` for header CSV) or
 printed with ``--show``.  An existing ``--out`` is never replaced: the run stops
 with an error instead.  Jobs that write tables of their own use fresh folders under
 ``spark.checkpoint.dir``.
@@ -20,7 +26,7 @@ import sys
 from chanscope.plans import collection, curation, employees, history, quality, reports, staging
 from chanscope.session import build_session
 from chanscope.sources.tables import register_tables
-from chanscope.streaming import arrivals, channel_state
+from chanscope.streaming import arrivals, channel_state, raw_folder
 
 MODULES = (reports, staging, curation, collection, history, quality, employees)
 
@@ -41,6 +47,18 @@ def jobs() -> dict:
     return found
 
 
+STREAMS = {
+    "ingest_arrivals": lambda spark, a: arrivals.start_ingest(
+        spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
+    "ingest_raw_folder": lambda spark, a: raw_folder.start_raw_ingest(
+        spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
+    "route_arrivals": lambda spark, a: arrivals.start_routing(
+        spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
+    "stream_channel_latest": lambda spark, a: channel_state.start_channel_latest(
+        spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="chanscope", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -52,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from launcher")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--sql", help="ad hoc SQL over the input tables, exposed as views")
+    parser.add_argument("--follow", help="keep a streaming job running, polling at this interval")
+    parser.add_argument("--checkpoint", help="stream progress folder for --follow")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.sql:
@@ -60,6 +80,12 @@ def main(argv: list[str] | None = None) -> int:
         spark = build_session("chanscope-sql", master=args.master)
         register_tables(spark, args.root)
         return _emit(spark.sql(args.sql), args)
+    if args.follow:
+        if args.job not in STREAMS or not (args.root and args.out and args.checkpoint):
+            parser.error("--follow needs a streaming job, --root, --out and --checkpoint")
+        spark = build_session(f"chanscope-{args.job}", master=args.master)
+        STREAMS[args.job](spark, args).awaitTermination()
+        return 0
     if args.list or not args.job:
         print("\n".join(sorted(registry)))
         return 0

@@ -30,3 +30,12 @@ def test_cli_runs_ad_hoc_sql_over_the_tables(spark, data_root, tmp_path):
     got = {r.dept: r.avg_salary for r in spark.read.parquet(out).collect()}
     want = {r.dept: r.avg_salary for r in spark.sql(sql).collect()}
     assert got == want and got
+
+
+def test_follow_needs_a_streaming_job_and_its_folders():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["most_watched", "--root", "/nowhere", "--follow", "1 minute"])
+    with pytest.raises(SystemExit):
+        main(["ingest_arrivals", "--root", "/nowhere", "--follow", "1 minute"])
