@@ -44,6 +44,7 @@ def jobs() -> dict:
     found["late_arrivals"] = arrivals.late_arrivals_job
     found["ingest_arrivals"] = arrivals.ingest_arrivals
     found["stream_channel_latest"] = channel_state.stream_channel_latest
+    found["ingest_raw_folder"] = raw_folder.ingest_raw_folder
     return found
 
 
