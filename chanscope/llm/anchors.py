@@ -54,10 +54,10 @@ def inner_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, d > low[group], d < high[group]
 
 
-def shared_anchors(docs: DataFrame, runs: Callable[[bytes], Runs]) -> DataFrame:
-    """``doc_id, anchors``: each document's anchors that other documents have too.
+def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> DataFrame:
+    """``doc_id, anchors``: each document's keys that other documents have too.
 
-    ``docs`` has ``doc_id`` and ``text`` as bytes.  Within a task, a key found in many
+    ``docs`` has ``doc_id`` and ``text`` as bytes; ``keys_of`` gives a text's distinct keys.  Within a task, a key found in many
     documents is proven shared at once: only its first and last document go to the place
     where the key is settled, the others are dealt out evenly.  So a very common passage
     sends two rows per task there, not one per document.
@@ -66,7 +66,7 @@ def shared_anchors(docs: DataFrame, runs: Callable[[bytes], Runs]) -> DataFrame:
         for batch in batches:
             keys, ids = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.unique(runs(text.as_py() or b"")[2])
+                found = keys_of(text.as_py() or b"")
                 keys.append(found)
                 ids.append(np.full(len(found), doc_id))
             if not keys or not sum(map(len, keys)):
@@ -76,12 +76,13 @@ def shared_anchors(docs: DataFrame, runs: Callable[[bytes], Runs]) -> DataFrame:
             proven = np.zeros(len(key), bool)
             proven[order] = smaller & larger
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(proven, doc * 2654435761, key)), pa.array(key), pa.array(doc),
-                 pa.array(proven)], ["route", "anchor", "doc_id", "proven"])
+                [pa.array(np.where(proven, doc * 2654435761, key)),
+                 pa.array(key, mask=~proven), pa.array(doc)], ["route", "proven", "doc_id"])
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        find, "route bigint, anchor bigint, doc_id bigint, proven boolean")
-    same = Window.partitionBy("route", "anchor")
-    return (rows.withColumn("shared", F.col("proven") | (
+        find, "route bigint, proven bigint, doc_id bigint")
+    same = Window.partitionBy("route")
+    return (rows.withColumn("shared", F.col("proven").isNotNull() | (
         F.min("doc_id").over(same) < F.max("doc_id").over(same)))
-        .where("shared").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+        .where("shared").groupBy("doc_id")
+        .agg(F.collect_set(F.coalesce("proven", "route")).alias("anchors")))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.llm.anchors import Runs, anchor_runs, inner_docs, shared_anchors
+from chanscope.llm.anchors import Runs, anchor_runs, inner_docs, shared_keys
 from chanscope.llm.corpus import documents
 
 LENGTH = 50
@@ -117,7 +117,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                  pa.array(doc), pa.array(start.astype(np.int32)), pa.array(proven)],
                 ["h1", "h2", "doc_id", "start", "proven"])
 
-    found = (docs.join(shared_anchors(docs, runs), "doc_id", "left")
+    found = (docs.join(shared_keys(docs, lambda text: np.unique(runs(text)[2])), "doc_id", "left")
              .select("doc_id", "text", "anchors").mapInArrow(
         windows, "h1 bigint, h2 bigint, doc_id bigint, start int, proven boolean"))
     # A repeat proven within a task needs no comparison and is dealt out evenly, so the
