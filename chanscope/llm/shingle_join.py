@@ -173,3 +173,11 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that near-copies connect."""
     return linked_documents(documents(spark, root))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     **options) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group of linked documents."""
+    kept = (linked_documents(docs, id_col=id_col, text_col=text_col, **options)
+            .where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct())
+    return docs.join(kept, id_col, "left_semi")
