@@ -210,15 +210,17 @@ def decode(docs: DataFrame, codec: Codec, ids_col: str = "ids", to: str = "decod
     return docs.withColumn(to, text(ids_col))
 
 
-def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Token counts and digests of every document, encoded and decoded again.
+def default_codec(vocabulary: str | None = None) -> Codec:
+    """The codec of a byte-level tokenizer file, by default ``byte_bpe_50k.json`` in the
+    folder that the environment variable TOKENIZER_DIR names."""
+    return Codec.from_file(vocabulary or os.path.join(
+        os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
 
-    ``vocabulary`` is a byte-level tokenizer file, by default ``byte_bpe_50k.json`` in the
-    folder that the environment variable TOKENIZER_DIR names.
-    """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
     docs = documents(spark, root).select("doc_id", "text")
-    codec = with_lexicon(docs, Codec.from_file(path))
+    codec = with_lexicon(docs, default_codec(vocabulary))
     both = decode(encode(docs, codec).drop("text"), codec)
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
