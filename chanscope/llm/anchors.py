@@ -54,10 +54,25 @@ def inner_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, d > low[group], d < high[group]
 
 
+def with_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id`` and ``text`` as bytes) with a column ``copied``: whether a
+    document with a smaller id has exactly the same text.
+
+    Whole copies need no search for what they repeat, and without them fewer passages of
+    the first document are repeated at all.
+    """
+    digests = docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = (digests.join(first, "digest").where("doc_id > first_id")
+              .select("doc_id", F.lit(True).alias("copied")).distinct())
+    return docs.join(copies, "doc_id", "left")
+
+
 def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> DataFrame:
     """``doc_id, anchors``: each document's keys that other documents have too.
 
-    ``docs`` has ``doc_id`` and ``text`` as bytes; ``keys_of`` gives a text's distinct keys.  Within a task, a key found in many
+    ``docs`` has ``doc_id``, ``text`` as bytes and ``copied``; copies are passed over.
+    ``keys_of`` gives a text's distinct keys.  Within a task, a key found in many
     documents is proven shared at once: only its first and last document go to the place
     where the key is settled, the others are dealt out evenly.  So a very common passage
     sends two rows per task there, not one per document.
@@ -79,7 +94,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], np.ndarray]) -> Data
                 [pa.array(np.where(proven, doc * 2654435761, key)),
                  pa.array(key, mask=~proven), pa.array(doc)], ["route", "proven", "doc_id"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(
+    rows = docs.select("doc_id", F.expr("if(copied, null, text)").alias("text")).mapInArrow(
         find, "route bigint, proven bigint, doc_id bigint")
     same = Window.partitionBy("route")
     return (rows.withColumn("shared", F.col("proven").isNotNull() | (

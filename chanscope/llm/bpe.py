@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from chanscope.llm.corpus import documents
 from chanscope.llm.lexicon import Lexicon, build
 
-LEXICON_WORDS = 50_000
+LEXICON_WORDS = 200_000
 
 # How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(
@@ -49,6 +50,11 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def split_unit(unit: str) -> list[str]:
+    """The words of a unit, mostly one: a blank and letters."""
+    return [unit] if unit[0] == " " and unit[1:].isalpha() else WORDS.findall(unit)
+
+
 class Codec:
     """A byte-level vocabulary with its merges and special tokens."""
 
@@ -56,13 +62,17 @@ class Codec:
         to_byte = byte_characters()
         vocab = definition["model"]["vocab"]
         as_bytes = {t: bytes(to_byte[c] for c in t) for t in vocab}
-        self.token_bytes = {i: as_bytes[t] for t, i in vocab.items()}
-        self.byte_ids = {b[0]: i for i, b in self.token_bytes.items() if len(b) == 1}
+        token_bytes = {i: as_bytes[t] for t, i in vocab.items()}
+        self.byte_ids = {b[0]: i for i, b in token_bytes.items() if len(b) == 1}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in definition["model"]["merges"])
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
                        for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-        self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        tokens = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)]
+        self.token_text = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.array(list(map(len, tokens)), np.int64)
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.automaton: bytes = b""
 
     @classmethod
@@ -118,21 +128,31 @@ class Codec:
         return [u for part in cut for u in ([part] if part in self.special
                                             else UNITS.findall(part))]
 
-    def encode(self, texts: list[str], lexicon: Lexicon | None) -> list[list[int]]:
+    def encode(self, texts: list[str], lexicon: Lexicon | None) -> list[bytes]:
+        """The ids of each text, packed as 32-bit integers."""
         split = [self.units(t) for t in texts]
-        distinct = {u: WORDS.findall(u) for u in set(chain.from_iterable(split))
+        distinct = {u: split_unit(u) for u in set(chain.from_iterable(split))
                     if u not in self.special}
         words = list(set(chain.from_iterable(distinct.values())))
         raw = [w.encode() for w in words]
         found = lexicon.find(raw) if lexicon else [None] * len(raw)
-        ids = {w: self.merge(b) if f is None else f for w, b, f in zip(words, raw, found)}
-        unit_ids = {u: list(chain.from_iterable(map(ids.__getitem__, ws)))
-                    for u, ws in distinct.items()} | {s: [i] for s, i in self.special.items()}
-        return [list(chain.from_iterable(map(unit_ids.__getitem__, us))) for us in split]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        ids = {w: array("i", self.merge(b)).tobytes() if f is None else f
+               for w, b, f in zip(words, raw, found)}
+        unit_ids = {u: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
+                    for u, ws in distinct.items()}
+        unit_ids |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
+        return [b"".join(map(unit_ids.__getitem__, us)) for us in split]
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of consecutive lists of ids that end at ``ends``; bytes that are no
+        UTF-8 become U+FFFD."""
+        size = self.token_sizes[ids]
+        stop = np.cumsum(size)
+        place = np.arange(stop[-1] if len(stop) else 0, dtype=np.int64)
+        place += np.repeat(self.token_starts[ids] - stop + size, size)
+        data = self.token_text[place].tobytes()
+        cuts = np.concatenate([[0], stop])[ends].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *cuts], cuts)]
 
 
 class Worker:
@@ -163,7 +183,7 @@ def frequent_words(docs: DataFrame, codec: Codec, n: int = LEXICON_WORDS,
                 units(t or "") for t in batch.column(0).to_pylist()))
             counts: Counter[str] = Counter()
             for unit, n in unit_counts.items():
-                for word in WORDS.findall(unit):
+                for word in split_unit(unit):
                     counts[word] += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
@@ -190,8 +210,10 @@ def encode(docs: DataFrame, codec: Codec, text_col: str = "text", to: str = "ids
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(worker.codec().encode([t or "" for t in texts.to_pylist()],
-                                              worker.lexicon()), pa.list_(pa.int32()))
+        packed = worker.codec().encode([t or "" for t in texts.to_pylist()], worker.lexicon())
+        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        return pa.ListArray.from_arrays(
+            pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
     return docs.withColumn(to, ids(text_col))
 
 
@@ -202,11 +224,9 @@ def decode(docs: DataFrame, codec: Codec, ids_col: str = "ids", to: str = "decod
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        codec = worker.codec()
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array([codec.decode(part.tolist()) for part in np.split(flat, ends)[:-1]],
-                        pa.string())
+        return pa.array(worker.codec().decode(flat, ends), pa.string())
     return docs.withColumn(to, text(ids_col))
 
 

@@ -76,8 +76,9 @@ class Lexicon:
         self.keys, self.targets, self.skips, self.final, self.starts, self.ids = (
             flat[a:b] for a, b in zip(bounds, bounds[1:]))
 
-    def find(self, words: list[bytes]) -> list[list[int] | None]:
-        """The ids of each word, None for words that are not in the lexicon."""
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of each word, packed as 32-bit integers, None for words that are not
+        in the lexicon."""
         if not words or not len(self.keys):
             return [None] * len(words)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -99,5 +100,7 @@ class Lexicon:
             depth += 1
             alive = alive[lengths[alive] > depth]
         known = (state >= 0) & (self.final[state] == 1)
-        return [self.ids[self.starts[r]:self.starts[r + 1]].tolist() if ok else None
-                for r, ok in zip(rank.tolist(), known.tolist())]
+        ids = self.ids.astype(np.int32).tobytes()
+        begin, end = (4 * self.starts[np.where(known, rank + more, 0)] for more in (0, 1))
+        return [ids[a:b] if ok else None
+                for a, b, ok in zip(begin.tolist(), end.tolist(), known.tolist())]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.llm.anchors import Runs, anchor_runs, inner_docs, shared_keys
+from chanscope.llm.anchors import Runs, anchor_runs, inner_docs, shared_keys, with_copies
 from chanscope.llm.corpus import documents
 
 LENGTH = 50
@@ -79,7 +79,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, starts``: the word positions where a window of ``length`` words starts
     that also starts somewhere in a document with a smaller id.
 
-    ``docs`` has ``doc_id`` and ``text`` as bytes.
+    ``docs`` comes from ``with_copies``, whose copies are passed over.
     """
     gram = length // 2
 
@@ -144,16 +144,19 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     empty text; texts shorter than ``length`` words keep all.  Repeats within one document
     stay.  Rows that repeat an id are taken for copies of one row.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.encode(
-        F.coalesce(F.col(text_col), F.lit("")), "utf-8").alias("text"))
+    source = with_copies(docs.select(F.col(id_col).alias("doc_id"), F.encode(
+        F.coalesce(F.col(text_col), F.lit("")), "utf-8").alias("text")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, starts, copied in zip(batch.column(1), batch.column(2),
+                                            batch.column(3).to_pylist()):
                 words = text.as_py().split()
                 sizes.append(len(words))
-                if starts.is_valid:
+                if copied:
+                    words = words if len(words) < length else []
+                elif starts.is_valid:
                     gone = covered(starts.values.to_numpy(), length, len(words))
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(sizes[-1] - len(words))
@@ -163,7 +166,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     return (source.join(repeated_windows(source, length), "doc_id", "left")
-            .select("doc_id", "text", "starts").mapInArrow(
+            .select("doc_id", "text", "starts", "copied").mapInArrow(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, text string"))
 
 

@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.llm.anchors import shared_keys
+from chanscope.llm.anchors import shared_keys, with_copies
 from chanscope.llm.components import components
 from chanscope.llm.corpus import documents
 from chanscope.llm.repeated_windows import WordHashes
 
 WORDS = 5
 PERCENT = 80
-BLOCK = 2_000_000
+BLOCK = 400_000
 
 
 def least_partner(n: np.ndarray | int, percent: int = PERCENT) -> np.ndarray | int:
@@ -129,7 +129,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     # A partner has at least 4/5 of n shingles, and a fifth of those are in both prefixes.
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 5))
-    near = (shared_keys(source, lambda text: prefix(shingler.shingles(text), percent)
+    near = (shared_keys(with_copies(source), lambda text: prefix(shingler.shingles(text), percent)
                         .view(np.int64)).join(heads, "doc_id")
             .where(F.size("anchors") >= needed)
             .select("doc_id", "n", needed.alias("needed"), F.explode("anchors").alias("key")))
