@@ -50,7 +50,7 @@ def jobs() -> dict:
 
 STREAMS = {
     "ingest_arrivals": lambda spark, a: arrivals.start_ingest(
-        spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
+        spark, a.root, a.out, a.checkpoint, a.table, processing_time=a.follow),
     "ingest_raw_folder": lambda spark, a: raw_folder.start_raw_ingest(
         spark, a.root, a.out, a.checkpoint, processing_time=a.follow),
     "route_arrivals": lambda spark, a: arrivals.start_routing(
@@ -73,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--sql", help="ad hoc SQL over the input tables, exposed as views")
     parser.add_argument("--follow", help="keep a streaming job running, polling at this interval")
     parser.add_argument("--checkpoint", help="stream progress folder for --follow")
+    parser.add_argument("--playlists", help="comma-joined playlist ids for for_channels")
+    parser.add_argument("--table", help="catalog table that ingest_arrivals keeps up to date")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.sql:
@@ -93,7 +95,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing --root")
     spark = build_session(f"chanscope-{args.job}", master=args.master)
-    return _emit(registry[args.job](spark, args.root), args)
+    options = {"playlists": args.playlists.split(",")} if args.playlists else {}
+    return _emit(registry[args.job](spark, args.root, **options), args)
 
 
 def _emit(result, args) -> int:

@@ -3,6 +3,8 @@ import json
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chanscope import schemas
@@ -127,8 +129,9 @@ def test_ingest_arrivals_restart_and_late_files(spark, data_root):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_routing_as_a_stream_equals_the_batch(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_routing_as_a_stream_equals_the_batch(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     src = fresh_folder(spark, "route-src")
     split_table(spark, root, "arrivals", src, 3, by="event_id")
     landing = fresh_folder(spark, "route-landing")
@@ -160,3 +163,30 @@ def test_raw_folder_stream_reloads_touched_partitions_in_full(spark, data_root):
     got = ingest_raw_folder(spark, landing, table, ckpt, files_per_batch=5)
     want = type_videos(raw.distinct())
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_running_ingest_loads_files_that_land_after_it_started(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    raw = load(spark, root, "video_snapshots")
+    events = load(spark, root, "arrivals")
+    landing = fresh_folder(spark, "late-landing")
+    table, checkpoint = f"{landing}/table", f"{landing}/checkpoint"
+    first = F.col("inserted_date") < F.lit("2026-03-08").cast("date")
+    raw.where(first).write.parquet(f"{landing}/video_snapshots.parquet")
+    routed = arrivals.route_arrivals(events)
+    early = routed.where(first).select("event_id").distinct()
+    events.join(early, "event_id", "left_semi").select(*events.columns).write.parquet(
+        f"{landing}/arrivals.parquet")
+    query = arrivals.start_ingest(spark, landing, table, checkpoint, "late_landing_videos",
+                                  processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        raw.where(~first).write.mode("append").parquet(f"{landing}/video_snapshots.parquet")
+        events.join(early, "event_id", "left_anti").select(*events.columns).write.mode(
+            "append").parquet(f"{landing}/arrivals.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = sorted(map(tuple, arrivals.ingest_arrivals(spark, root).collect()), key=str)
+    assert sorted(map(tuple, spark.table("late_landing_videos").select(
+        *[f.name for f in schemas.VIDEO.fields]).collect()), key=str) == want
