@@ -17,7 +17,7 @@ table is rebuilt before the last dated table is written.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,14 @@ from chanscope.plans import inputs
 from chanscope.session import fresh_folder
 from chanscope.sources import raw_csv
 from chanscope.sources.catalog import register_table
-from chanscope.sources.curated import read_curated, try_read_curated, write_curated
+from chanscope.sources.curated import (
+    overwrite_empty,
+    path_exists,
+    read_curated,
+    try_read_curated,
+    vanished_folders,
+    write_curated,
+)
 from chanscope.sources.tables import load
 from chanscope.streaming.arrivals import late_arrivals, route_arrivals
 
@@ -145,32 +152,50 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
                   LAYOUT[CHANNEL_DATA][1], tie_breaker="playlist_id")
     write_curated(video_dimension(typed_videos), _path(curated_root, VIDEO_DETAILS), LAYOUT[VIDEO_DETAILS][1],
                   tie_breaker="video_id")
-    monthly = write_monthly(spark, monthly_table(raw_videos, raw_channels),
-                            _path(curated_root, CHANNEL_DATA_MNTHLY))
+    if days is not None:
+        # A corrected day can lack playlists that its earlier version had.
+        schema, parts = LAYOUT[VIDEO_DETAILS]
+        held = spark.read.schema(schema).parquet(_path(curated_root, VIDEO_DETAILS)) \
+            if path_exists(spark, _path(curated_root, VIDEO_DETAILS)) else None
+        if held is not None:
+            overwrite_empty(spark, vanished_folders(held, new_videos, parts), schema, parts)
+    write_monthly(spark, monthly_table(raw_videos, raw_channels),
+                  _path(curated_root, CHANNEL_DATA_MNTHLY))
     write_curated(video_daily_metrics(typed_videos), _path(curated_root, VIDEO_DETAILS_DLY), LAYOUT[VIDEO_DETAILS_DLY][1],
                   tie_breaker="video_id")
     if database:
         register_curated(spark, curated_root, database)
 
+    if days is None:
+        return held_rows(spark, curated_root)
     # The days written are few (one value per calendar day), so they become a
     # literal partition filter: the counts read only those days' folders.
     video_days = [r[0] for r in new_videos.select("inserted_date").distinct().collect()]
     channel_days = [r[0] for r in new_channels.select("inserted_date").distinct().collect()]
-    written = {CHANNEL_DATA: channel_days, VIDEO_DETAILS: video_days,
-               VIDEO_DETAILS_DLY: video_days}
+    return held_rows(spark, curated_root, {
+        CHANNEL_DATA: channel_days, VIDEO_DETAILS: video_days, VIDEO_DETAILS_DLY: video_days})
+
+
+def held_rows(spark: SparkSession, curated_root: str,
+              days: dict[str, list[dt.date]] | None = None) -> DataFrame:
+    """Rows that each dated table holds per promoted day (all days, or ``days`` of each
+    table), and the monthly table's total.  A rerun that writes nothing thus reports the
+    same as the run that wrote the tables."""
     parts = []
-    for table, written_days in written.items():
-        held = on_days(read_table(spark, curated_root, table), written_days)
+    for table in DATED:
+        held = read_table(spark, curated_root, table)
+        held = held if days is None else on_days(held, days[table])
         parts.append(held.groupBy("inserted_date").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(table).alias("table_name"), "inserted_date", "row_count"))
-    parts.append(monthly.agg(F.count(F.lit(1)).alias("row_count")).select(
+    parts.append(read_table(spark, curated_root, CHANNEL_DATA_MNTHLY).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(CHANNEL_DATA_MNTHLY).alias("table_name"),
         F.lit(None).cast("date").alias("inserted_date"), "row_count"))
     return combine(parts)
 
 
-def _scratch_database() -> str:
-    return f"curated_{uuid.uuid4().hex[:10]}"
+def database_of(curated_root: str) -> str:
+    """Catalog database of a curated folder: the same name on every run."""
+    return f"curated_{hashlib.md5(curated_root.rstrip('/').encode()).hexdigest()[:10]}"
 
 
 def promote_snapshots(spark: SparkSession, root: str, curated_root: str | None = None,
@@ -180,7 +205,7 @@ def promote_snapshots(spark: SparkSession, root: str, curated_root: str | None =
     default, so every raw day is newer than the default load mark)."""
     curated_root = curated_root or fresh_folder(spark, "curated")
     return promote(spark, inputs.raw_videos(spark, root), inputs.raw_channels(spark, root),
-                   curated_root, as_of=as_of, database=database or _scratch_database())
+                   curated_root, as_of=as_of, database=database or database_of(curated_root))
 
 
 def promote_backfill(spark: SparkSession, root: str,
@@ -191,7 +216,7 @@ def promote_backfill(spark: SparkSession, root: str,
     are left as they are and the monthly table is rebuilt from the newest raw day."""
     curated_root = curated_root or fresh_folder(spark, "curated")
     return promote(spark, inputs.raw_videos(spark, root), inputs.raw_channels(spark, root),
-                   curated_root, days=days, database=database or _scratch_database())
+                   curated_root, days=days, database=database or database_of(curated_root))
 
 
 def channel_monthly(spark: SparkSession, root: str, curated_root: str | None = None,
@@ -251,4 +276,4 @@ def promote_late_arrivals(spark: SparkSession, root: str, curated_root: str | No
     curated_root = curated_root or fresh_folder(spark, "curated")
     return promote(spark, inputs.raw_videos(spark, root), inputs.raw_channels(spark, root),
                    curated_root, days=late_days(spark, root),
-                   database=database or _scratch_database())
+                   database=database or database_of(curated_root))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -26,6 +29,33 @@ def write_curated(df: DataFrame, path: str, partition_by: list[str], replace_all
      .parquet(path))
 
 
+def vanished_folders(table: DataFrame, keep: DataFrame, partition_by: list[str],
+                     replaced: DataFrame | None = None, day: str = "inserted_date"
+                     ) -> list[str]:
+    """Partition folders of ``table`` that ``keep`` has no rows for, on the days found in
+    ``replaced`` (by default ``keep`` itself).
+
+    ``table`` is a plain read of the folder.  The list holds only partitions of the
+    replaced days that have lost all their rows, which are few.
+    """
+    wanted = keep.select(*[F.col(c).alias(f"_{c}") for c in partition_by]).distinct()
+    days = (keep if replaced is None else replaced).select(F.col(day).alias("_day")).distinct()
+    held = (table.select(*partition_by, F.regexp_extract(
+        "_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct()
+        .join(days, F.col(day) == F.col("_day"), "left_semi"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by]
+    return [r.folder for r in held.join(wanted, same, "left_anti").select("folder").collect()]
+
+
+def overwrite_empty(spark: SparkSession, folders: list[str], schema: StructType,
+                    partition_by: list[str], fmt: str = "parquet") -> None:
+    """Replace the rows of these partitions by none, as an overwrite with no rows."""
+    columns = StructType([f for f in schema.fields if f.name not in partition_by])
+    for folder in folders:
+        (spark.createDataFrame([], columns).write.mode("overwrite").format(fmt)
+         .save(unquote(folder)))
+
+
 def read_curated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a curated table with its fixed schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -32,7 +32,7 @@ def test_promote_twice_equals_once(spark, raw):
     first = sorted(map(tuple, curation.promote(spark, videos, channels, curated).collect()), key=str)
     state = tables(spark, curated)
     second = curation.promote(spark, videos, channels, curated).collect()
-    assert [r.table_name for r in second] == ["channel_data_mnthly"]
+    assert sorted(map(tuple, second), key=str) == first
     assert tables(spark, curated) == state
     assert first
 
@@ -117,3 +117,24 @@ def test_monthly_sums_add_up_to_the_newest_snapshot(spark, data_root):
     want = expanded.agg(F.sum("views"), F.sum("likes"), F.sum("comments")).first()
     got = monthly.agg(F.sum("totalviews"), F.sum("totallikes"), F.sum("totalcomments")).first()
     assert tuple(got) == tuple(want)
+
+
+def test_backfill_drops_a_playlist_that_the_corrected_day_lacks(spark, raw):
+    videos, channels = raw
+    day = D(2026, 3, 3)
+    gone = (videos.where((F.col("inserted_date") == day) & F.col("playlist_id").isNotNull())
+            .groupBy("playlist_id").count().orderBy("count", "playlist_id").first().playlist_id)
+    curated = fresh_folder(spark, "promote")
+    curation.promote(spark, videos, channels, curated, days=[day, D(2026, 3, 4)])
+    corrected = videos.where((F.col("inserted_date") != day)
+                             | ~F.col("playlist_id").eqNullSafe(gone))
+    curation.promote(spark, corrected, channels, curated, days=[day])
+    fresh = fresh_folder(spark, "promote")
+    curation.promote(spark, corrected, channels, fresh, days=[day])
+    held = curation.read_table(spark, curated, "video_details")
+    want = curation.read_table(spark, fresh, "video_details")
+    on_day = F.col("inserted_date") == day
+    assert sorted(map(tuple, held.where(on_day).collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
+    # The other day keeps the playlist.
+    assert held.where(~on_day & (F.col("playlist_id") == gone)).count() > 0
