@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, optionally followed by a dot and one or more zeros: "12" or "12.0".
-WHOLE_TEXT = r"^([0-9]+)(\.0+)?$"
+# Digits, optionally followed by a dot and one or more zeros: "12" or "12.0".  The
+# patterns end with \z because $ would also accept a final newline.
+WHOLE_TEXT = r"^([0-9]+)(\.0+)?\z"
 # Digits only: the form the API itself uses for counters.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 # Digits followed by a dot and zeros: the form pandas writes for a float column.
-WHOLE_FLOAT_TEXT = r"^[0-9]+\.0+$"
+WHOLE_FLOAT_TEXT = r"^[0-9]+\.0+\z"
 
 # 64-bit bounds for whole doubles; 2**63 itself is out of range.
 _LONG_MIN = -9.223372036854775808e18

@@ -168,8 +168,9 @@ def publish_cadence(videos: DataFrame, as_of: Column | str | dt.date, months: in
     window = videos.where(F.col("playlist_id").isNotNull()
                           & (F.col("published_date") > months_before(end, months))
                           & (F.col("published_date") <= end))
-    days = window.groupBy("playlist_id", "published_date").agg(
-        F.count(F.lit(1)).alias("_videos"))
+    once = window.groupBy("playlist_id", "video_id").agg(
+        F.min("published_date").alias("published_date"))
+    days = once.groupBy("playlist_id", "published_date").agg(F.count(F.lit(1)).alias("_videos"))
     w = Window.partitionBy("playlist_id").orderBy("published_date")
     gaps = days.withColumn("_gap", F.datediff("published_date",
                                               F.lag("published_date").over(w)))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
+def approx_distinct(df: DataFrame, group: str, value: str, log2_size: int = 14,
                     out: str = "estimated") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per non-null ``group``; ``rsd`` is
-    the relative standard deviation (1% keeps nearly all estimates within 5%)."""
+    """Sketch estimate of distinct ``value`` per non-null ``group``; 2**14 registers keep
+    large groups within 1% or so, and small groups are counted exactly."""
     return (df.where(F.col(group).isNotNull()).groupBy(group)
-            .agg(F.approx_count_distinct(value, rsd).cast("double").alias(out)))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size)), F.lit(0))
+                 .cast("double").alias(out)))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str,

@@ -193,11 +193,11 @@ def channel_series(spark: SparkSession, root: str, as_of: AsOf = None,
     return series_of(monthly_views(spark, root, as_of, data=data), "channel_name")
 
 
-def approx_distinct_videos(spark: SparkSession, root: str, rsd: float = 0.01,
+def approx_distinct_videos(spark: SparkSession, root: str,
                            data: Snapshots | None = None) -> DataFrame:
     """Estimated distinct videos each channel listed over all snapshots."""
-    return approx_distinct(_data(spark, root, data).raw_videos, "playlist_id", "video_id", rsd,
-                           "estimated_videos")
+    return approx_distinct(_data(spark, root, data).raw_videos, "playlist_id", "video_id",
+                           out="estimated_videos")
 
 
 def views_quantiles(spark: SparkSession, root: str, data: Snapshots | None = None
@@ -212,7 +212,10 @@ def engagement_rate(spark: SparkSession, root: str, data: Snapshots | None = Non
     """Per channel in the newest snapshot: listed videos, total views, likes and
     comments, and likes and comments per thousand views (null without views)."""
     latest = _data(spark, root, data).latest_videos
-    totals = latest.where(F.col("playlist_id").isNotNull()).groupBy("playlist_id").agg(
+    # A video can be listed in several rows that differ in a counter or title.
+    videos = latest.where(F.col("playlist_id").isNotNull()).groupBy("playlist_id", "video_id").agg(
+        *[F.max(c).alias(c) for c in ("views", "likes", "comments")])
+    totals = videos.groupBy("playlist_id").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
         F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
     per_k = F.when(F.col("views") > 0, F.lit(1000.0) / F.col("views"))

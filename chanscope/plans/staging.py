@@ -77,20 +77,9 @@ def trailing_months(spark: SparkSession, root: str, as_of: str | dt.date | None
                                 inputs.report_day(spark, root, as_of), 11)
 
 
-def largest_channel(videos: DataFrame) -> DataFrame:
-    """The uploads playlist with the most listed rows (one-row key table)."""
-    return (videos.where(F.col("playlist_id").isNotNull()).groupBy("playlist_id")
-            .count().orderBy(F.col("count").desc(), "playlist_id").limit(1)
-            .select("playlist_id"))
-
-
-def for_channels(spark: SparkSession, root: str, playlists: Iterable[str] | None = None
-                 ) -> DataFrame:
-    """Raw video rows of chosen channels by uploads playlist id; by default the
-    channel with the most listed rows."""
-    raw = inputs.raw_videos(spark, root)
-    keys = largest_channel(raw) if playlists is None else list(playlists)
-    return snap.for_channels(raw, keys)
+def for_channels(spark: SparkSession, root: str, playlists: Iterable[str]) -> DataFrame:
+    """Raw video rows of chosen channels by uploads playlist id."""
+    return snap.for_channels(inputs.raw_videos(spark, root), list(playlists))
 
 
 def attach_channel(spark: SparkSession, root: str) -> DataFrame:

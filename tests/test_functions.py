@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from chanscope.functions.counters import digits_count
 from chanscope.functions import (
     counter_form,
     dataset_of,
@@ -30,6 +31,12 @@ def test_to_count_accepts_both_integer_forms_exactly(spark):
     assert got == [12, 12, 12, None, None, None, 9007199254740993, None, None, None, None, 7]
 
 
+def test_a_final_newline_is_no_part_of_a_counter(spark):
+    df = one_column(spark, ["12\n", "12.0\n"])
+    assert [tuple(r) for r in df.select(to_count("c"), digits_count("c"), counter_form("c"))
+            .collect()] == [(None, None, "other")] * 2
+
+
 def test_counter_form_classes(spark):
     values = ["12", "12.0", "", None, "12.5", " 1", "x"]
     got = [r[0] for r in one_column(spark, values).select(counter_form("c")).collect()]

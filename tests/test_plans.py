@@ -13,7 +13,7 @@ def plan(df) -> str:
 def test_reports_read_only_the_columns_they_use(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     text = plan(reports.video_counts(spark, root))
-    assert "ReadSchema: struct<video_id:string,title:string" in text or "FileScan" in text
+    assert "body" not in text and "employees" not in text
     pruned = plan(staging.newer_than(spark, root, "2026-03-10").select("video_id"))
     assert "PushedFilters: [IsNotNull(inserted_date), GreaterThan(inserted_date" in pruned
     assert "ReadSchema: struct<video_id:string,inserted_date:date>" in pruned
