@@ -29,6 +29,7 @@ from chanscope.llm.anchors import shared_keys, with_copies
 from chanscope.llm.components import components
 from chanscope.llm.corpus import documents
 from chanscope.llm.repeated_windows import WordHashes
+from chanscope.session import checkpoint_root
 
 WORDS = 5
 PERCENT = 80
@@ -118,13 +119,14 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
              pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary())],
             ["n", "digest"])
 
+    checkpoint_root(docs.sparkSession)
     checked = (source.select("doc_id", outline("text").alias("set"))
-               .select("doc_id", "set.n", "set.digest"))
+               .select("doc_id", "set.n", "set.digest")).checkpoint()
     firsts = checked.where("n > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
     members = (checked.join(firsts.drop("n"), "digest", "left")
                .select("doc_id", "n", F.when(F.col("n") > 0, F.col("first_id"))
-                       .otherwise(F.col("doc_id")).alias("first_id"))).checkpoint()
+                       .otherwise(F.col("doc_id")).alias("first_id")))
     heads = members.where("doc_id = first_id and n > 0").select("doc_id", "n").distinct()
 
     # A partner has at least 4/5 of n shingles, and a fifth of those are in both prefixes.
