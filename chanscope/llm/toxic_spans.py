@@ -22,7 +22,7 @@ from chanscope.llm.corpus import documents
 from chanscope.sources.tables import load
 
 # The model is fitted on at most this many labelled documents, chosen by a hash.
-SAMPLE = 4000
+SAMPLE = 2000
 PIECE = 256
 EDGE = re.compile(r"^\W+|\W+$")
 
@@ -95,23 +95,28 @@ class Tagger:
     def __init__(self, texts: list[str], toxic: list[int], rounds: int = 25):
         split = [t.split() for t in texts]
         labels = np.array(toxic, bool)
-        words = {w: forms(w) for ws in split for w in ws}
         seen = (Counter(), Counter())
         for ws, label in zip(split, labels.tolist()):
-            seen[label].update({f for w in set(ws) for f in words[w]})
+            seen[label].update({f for w in set(ws) for f in forms(w)})
         n = np.array([(~labels).sum(), labels.sum()]) + 1
-        known = [f for f, c in (seen[0] + seen[1]).items() if c >= 4]
+        known = [f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= 4]
+        known.sort()
         odds = {f: np.log((seen[1][f] + 0.5) / n[1] * n[0] / (seen[0][f] + 0.5)) for f in known}
-        marked = {w for w, fs in words.items() if any(odds.get(f, 0) > 3 for f in fs)}
-
+        del seen
         number = {f: i for i, f in enumerate(known)}
+        words = list(dict.fromkeys(w for ws in split for w in ws))
         word_number = {w: i for i, w in enumerate(words)}
-        pairs = np.array([(word_number[w], number[f]) for w, fs in words.items() for f in fs
-                          if f in number], np.int64).reshape(-1, 2)
-        tokens = np.array([word_number[w] for ws in split for w in ws], np.int64)
+        features = [[number[f] for f in forms(w) if f in number] for w in words]
+        pairs = np.stack([
+            np.repeat(np.arange(len(words)), np.fromiter(map(len, features), int, len(words))),
+            np.fromiter((f for fs in features for f in fs), np.int64)], 1)
+        marked = np.bincount(pairs[:, 0], np.array([odds[f] > 3 for f in known], float)[pairs[:, 1]],
+                             len(words)) > 0
         lengths = np.array([len(ws) for ws in split], np.int64)
-        tags = (np.isin(tokens, [word_number[w] for w in marked])
-                & np.repeat(labels, lengths)).astype(float)
+        tokens = np.fromiter((word_number[w] for ws in split for w in ws), np.int64,
+                             lengths.sum())
+        del word_number, features
+        tags = (marked[tokens] & np.repeat(labels, lengths)).astype(float)
         # Training cuts long texts into pieces, so that all chains are short.
         pieces = np.array([min(PIECE, n - i) for n in lengths for i in range(0, n, PIECE)],
                           np.int64)
