@@ -40,6 +40,8 @@ UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 LONG_WORD = 100
 NO_PAIR = (1 << 60, -1)
+# A worker remembers, and counts, at most about this many distinct units at a time.
+UNITS_AT_ONCE = 300_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -128,20 +130,27 @@ class Codec:
         return [u for part in cut for u in ([part] if part in self.special
                                             else UNITS.findall(part))]
 
-    def encode(self, texts: list[str], lexicon: Lexicon | None) -> list[bytes]:
-        """The ids of each text, packed as 32-bit integers."""
+    def encode(self, texts: list[str], lexicon: Lexicon | None, known: dict[str, bytes]
+               ) -> list[bytes]:
+        """The ids of each text, packed as 32-bit integers.  ``known`` holds the ids of
+        units met before and is filled further."""
+        if len(known) > UNITS_AT_ONCE:
+            known.clear()
         split = [self.units(t) for t in texts]
-        distinct = {u: split_unit(u) for u in set(chain.from_iterable(split))
-                    if u not in self.special}
+        self._learn(set(chain.from_iterable(split)).difference(known), lexicon, known)
+        return [b"".join(map(known.__getitem__, us)) for us in split]
+
+    def _learn(self, units: set[str], lexicon: Lexicon | None, known: dict[str, bytes]) -> None:
+        """Adds the ids of ``units`` to ``known``."""
+        distinct = {u: split_unit(u) for u in units if u not in self.special}
         words = list(set(chain.from_iterable(distinct.values())))
         raw = [w.encode() for w in words]
         found = lexicon.find(raw) if lexicon else [None] * len(raw)
         ids = {w: array("i", self.merge(b)).tobytes() if f is None else f
                for w, b, f in zip(words, raw, found)}
-        unit_ids = {u: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])
-                    for u, ws in distinct.items()}
-        unit_ids |= {s: array("i", [i]).tobytes() for s, i in self.special.items()}
-        return [b"".join(map(unit_ids.__getitem__, us)) for us in split]
+        known.update((u, ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]))
+                     for u, ws in distinct.items())
+        known.update((s, array("i", [i]).tobytes()) for s, i in self.special.items())
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """The texts of consecutive lists of ids that end at ``ends``; bytes that are no
@@ -161,6 +170,7 @@ class Worker:
     def __init__(self, spark: SparkSession, codec: Codec):
         self.state = spark.sparkContext.broadcast(vars(codec))
         self.mapped: Lexicon | None = None
+        self.known: dict[str, bytes] = {}
 
     def codec(self) -> Codec:
         codec = Codec.__new__(Codec)
@@ -178,16 +188,23 @@ def frequent_words(docs: DataFrame, codec: Codec, n: int = LEXICON_WORDS,
     """The ``n`` most frequent words of all texts, counted over the whole corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = worker.codec().units
+        unit_counts: Counter[str] = Counter()
         for batch in batches:
-            unit_counts = Counter(chain.from_iterable(
+            unit_counts.update(chain.from_iterable(
                 units(t or "") for t in batch.column(0).to_pylist()))
-            counts: Counter[str] = Counter()
-            for unit, n in unit_counts.items():
-                for word in split_unit(unit):
-                    counts[word] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                ["word", "n"])
+            if len(unit_counts) > UNITS_AT_ONCE:
+                yield word_counts(unit_counts)
+                unit_counts.clear()
+        yield word_counts(unit_counts)
+
+    def word_counts(unit_counts: Counter[str]) -> pa.RecordBatch:
+        counts: Counter[str] = Counter()
+        for unit, n in unit_counts.items():
+            for word in split_unit(unit):
+                counts[word] += n
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
+            ["word", "n"])
 
     worker = Worker(docs.sparkSession, codec)
     top = (docs.select(text_col).mapInArrow(count, "word string, n bigint")
@@ -210,7 +227,8 @@ def encode(docs: DataFrame, codec: Codec, text_col: str = "text", to: str = "ids
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        packed = worker.codec().encode([t or "" for t in texts.to_pylist()], worker.lexicon())
+        packed = worker.codec().encode(
+            [t or "" for t in texts.to_pylist()], worker.lexicon(), worker.known)
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
         return pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
