@@ -41,7 +41,10 @@ UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LONG_WORD = 100
 NO_PAIR = (1 << 60, -1)
 # A worker remembers, and counts, at most about this many distinct units at a time.
-UNITS_AT_ONCE = 300_000
+UNITS_AT_ONCE = 200_000
+# Texts are worked on in groups of about this many characters or ids, so that memory does
+# not grow with the batch.
+GROUP = 250_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -53,8 +56,20 @@ def byte_characters() -> dict[str, int]:
 
 
 def split_unit(unit: str) -> list[str]:
-    """The words of a unit, mostly one: a blank and letters."""
-    return [unit] if unit[0] == " " and unit[1:].isalpha() else WORDS.findall(unit)
+    """The words of a unit, mostly one: a blank and letters, or these and a mark."""
+    if unit[0] == " ":
+        if unit[1:].isalpha():
+            return [unit]
+        if unit[-1] in ",." and unit[1:-1].isalpha():
+            return [unit[:-1], unit[-1]]
+    return WORDS.findall(unit)
+
+
+def groups(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that end at ``ends``, each about ``GROUP`` long or
+    one longer text."""
+    cuts = (np.flatnonzero(np.diff(ends // GROUP)) + 1).tolist()
+    return zip([0, *cuts], [*cuts, len(ends)])
 
 
 class Codec:
@@ -134,11 +149,14 @@ class Codec:
                ) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers.  ``known`` holds the ids of
         units met before and is filled further."""
-        if len(known) > UNITS_AT_ONCE:
-            known.clear()
-        split = [self.units(t) for t in texts]
-        self._learn(set(chain.from_iterable(split)).difference(known), lexicon, known)
-        return [b"".join(map(known.__getitem__, us)) for us in split]
+        packed: list[bytes] = []
+        for first, last in groups(np.cumsum([len(t) for t in texts], dtype=np.int64)):
+            if len(known) > UNITS_AT_ONCE:
+                known.clear()
+            split = [self.units(t) for t in texts[first:last]]
+            self._learn(set(chain.from_iterable(split)).difference(known), lexicon, known)
+            packed += [b"".join(map(known.__getitem__, us)) for us in split]
+        return packed
 
     def _learn(self, units: set[str], lexicon: Lexicon | None, known: dict[str, bytes]) -> None:
         """Adds the ids of ``units`` to ``known``."""
@@ -155,6 +173,14 @@ class Codec:
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         """The texts of consecutive lists of ids that end at ``ends``; bytes that are no
         UTF-8 become U+FFFD."""
+        texts: list[str] = []
+        for first, last in groups(ends):
+            begin = int(ends[first - 1]) if first else 0
+            texts += self._decode_group(ids[begin:ends[last - 1]] if last else ids,
+                                        ends[first:last] - begin)
+        return texts
+
+    def _decode_group(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         size = self.token_sizes[ids]
         stop = np.cumsum(size)
         place = np.arange(stop[-1] if len(stop) else 0, dtype=np.int64)

@@ -73,8 +73,9 @@ class Lexicon:
         flat = np.memmap(self.file, np.int64, "r")
         self.root, sizes = int(flat[0]), flat[1:7]
         bounds = 7 + np.cumsum([0, *sizes])
-        self.keys, self.targets, self.skips, self.final, self.starts, self.ids = (
+        self.keys, self.targets, self.skips, self.final, self.starts, ids = (
             flat[a:b] for a, b in zip(bounds, bounds[1:]))
+        self.packed_ids = ids.astype(np.int32).tobytes()
 
     def find(self, words: list[bytes]) -> list[bytes | None]:
         """The ids of each word, packed as 32-bit integers, None for words that are not
@@ -100,7 +101,6 @@ class Lexicon:
             depth += 1
             alive = alive[lengths[alive] > depth]
         known = (state >= 0) & (self.final[state] == 1)
-        ids = self.ids.astype(np.int32).tobytes()
         begin, end = (4 * self.starts[np.where(known, rank + more, 0)] for more in (0, 1))
-        return [ids[a:b] if ok else None
+        return [self.packed_ids[a:b] if ok else None
                 for a, b, ok in zip(begin.tolist(), end.tolist(), known.tolist())]
