@@ -258,7 +258,8 @@ def encode(docs: DataFrame, codec: Codec, text_col: str = "text", to: str = "ids
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
         return pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-    return docs.withColumn(to, ids(text_col))
+    # Marked so that decoding reads the finished column instead of encoding once more.
+    return docs.withColumn(to, ids.asNondeterministic()(text_col))
 
 
 def decode(docs: DataFrame, codec: Codec, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
