@@ -9,7 +9,10 @@ pseudonyms in every document, so records stay linked without naming anybody.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +20,33 @@ from pyspark.sql import functions as F
 from chanscope.llm.corpus import documents
 
 ROUNDS = 6
+GROUP = 32
 
-# One pattern per kind, tried in this order at each place of a text.
+# Digits after the country code, where every number has as many.
+NATIONAL_DIGITS = {1: 10, 7: 10, 31: 9, 33: 9, 34: 9, 41: 9, 48: 9, 61: 9, 91: 10}
+NATIONAL = "|".join(f"{code}(?:[ .()-]{{0,2}}[0-9]){{{n}}}(?![0-9])"
+                    for code, n in NATIONAL_DIGITS.items())
+
+# One pattern per kind, tried in this order at each place of a text.  <card> stands for
+# the valid cards of the text, so that no number beside a card can join or split it.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++"
+             r"@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+",
     "ip": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}"
-             r"(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])",
-    "card": r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
+    # No number has more than 15 digits; what follows them is another one.
+    "phone": rf"(?<![0-9+])\+(?:{NATIONAL}|[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9]{{2,4}}"
+             r"(?:[ .-]?(?!<card>)[0-9]{2,4}){1,4}(?![0-9])"
+             rf"(?<!\+[0-9]{'[ .()-]{0,2}[0-9]' * 15}[0-9 .()-]{{0,20}}))",
+    "card": "<card>",
 }
 ANY = "|".join(PATTERNS.values())
+NO_CARD = "(?!)"
+# Where a card of n digits can stand; candidates may overlap, the check digit decides.
+CARD_START, CARD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+CARD_DIGITS = (16, 15, 14, 19, 13)
+CARD_HINT = CARD_START + "[2-6](?:[ -]?[0-9]){12}"
 # Every value holds an @ sign or a longer stretch of digits and their separators, which
 # is much quicker to rule out.
 HINT = r"@|[0-9][0-9 ().-]{5,}[0-9]"
@@ -75,9 +93,36 @@ def _characters(value: Column) -> Column:
     return F.filter(F.split(value, ""), lambda c: c != "")
 
 
-def permute_characters(value: Column, key: str, keep_first: int = 0) -> Column:
-    """Permutes ASCII letters and digits within their kind; other characters, and the
-    first ``keep_first`` ones, stay."""
+@cache
+def _alphabet() -> tuple[list[tuple[int, int, int]], int]:
+    """All letters, marks and digits beyond ASCII, ordered by category and code point, as
+    runs of (first code point, place in the order, length), and their number."""
+    order = sorted((kind, code) for code in range(128, sys.maxunicode + 1)
+                   if (kind := unicodedata.category(chr(code)))[0] in "LMN")
+    runs, before = [], None
+    for place, (kind, code) in enumerate(order):
+        if before != (kind, code - 1):
+            runs.append((code, place, 0))
+        runs[-1] = (*runs[-1][:2], runs[-1][2] + 1)
+        before = kind, code
+    return runs, len(order)
+
+
+def _moved_between(value: Column, source: int, to: int) -> Column:
+    """Code point (0) of a place (1) in ``_alphabet``, or the reverse; null if not in it."""
+    packed = ",".join(str(r[source] << 42 | r[to] << 21 | r[2]) for r in _alphabet()[0])
+    runs = _longs(F.split(F.lit(packed), ","))
+    run = F.array_max(F.filter(runs, lambda r: r < F.shiftleft(value + 1, 42)))
+    into = value - F.shiftright(run, 42)
+    low = F.lit((1 << 21) - 1).cast("long")
+    return F.when(into < run.bitwiseAND(low), F.shiftright(run, 21).bitwiseAND(low) + into)
+
+
+def permute_characters(value: Column, key: str, keep_first: int = 0,
+                       beyond_ascii: bool = False) -> Column:
+    """Permutes ASCII letters and digits within their kind and, ``beyond_ascii``, others
+    within groups of ``GROUP`` neighbours of one category, so a script mostly stays.
+    Other characters, and the first ``keep_first`` ones, stay."""
     def code(c: Column) -> Column:
         return F.ascii(c).cast("long")
 
@@ -85,15 +130,27 @@ def permute_characters(value: Column, key: str, keep_first: int = 0) -> Column:
         return (F.when(c.rlike("^[0-9]$"), 48).when(c.rlike("^[a-z]$"), 97)
                 .when(c.rlike("^[A-Z]$"), 65).cast("long"))
 
+    def place_of(c: Column) -> Column:
+        return (F.when(code(c) > 127, _moved_between(code(c), 0, 1)) if beyond_ascii
+                else F.lit(None).cast("long"))
+
     chars = F.transform(_characters(value), lambda c, i: F.struct(
-        c.alias("c"), F.when(i >= keep_first, first_of(c)).alias("first")))
-    symbols = F.transform(chars, lambda x: F.coalesce(code(x.c) - x.first, code(x.c)))
-    bases = F.transform(chars, lambda x: F.when(x.first == 48, 10).when(x.first > 48, 26)
-                        .otherwise(1).cast("long"))
+        c.alias("c"), F.when(i >= keep_first, first_of(c)).alias("first"),
+        F.when(i >= keep_first, place_of(c)).alias("place")))
+    symbols = F.transform(chars, lambda x: F.coalesce(
+        code(x.c) - x.first, x.place % GROUP, code(x.c)))
+    bases = F.transform(chars, lambda x: F.when(x.first == 48, 10).when(x.first > 48, 26).when(
+        x.place.isNotNull(), F.least(F.lit(GROUP), _alphabet()[1] - x.place + x.place % GROUP)
+    ).otherwise(1).cast("long"))
     # A base of 1 would turn a fixed character into 0, so it is put back from the text.
     moved = permute(symbols, bases, key)
-    return F.array_join(F.zip_with(chars, moved, lambda x, s: F.coalesce(
-        F.char(x.first + s), x.c)), "")
+    def character(x: Column, s: Column) -> Column:
+        if not beyond_ascii:
+            return F.coalesce(F.char(x.first + s), x.c)
+        other = F.lpad(F.hex(_moved_between(x.place - x.place % GROUP + s, 1, 0)), 8, "0")
+        return F.when(x.place.isNotNull(), F.decode(F.unhex(other), "UTF-32")).otherwise(
+            F.coalesce(F.char(x.first + s), x.c))
+    return F.array_join(F.zip_with(chars, moved, character), "")
 
 
 def luhn_sum(digits: Column, doubled: int) -> Column:
@@ -107,8 +164,8 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def _email(v: Column, key: str) -> Column:
-    return F.concat(permute_characters(F.substring_index(v, "@", 1), key), F.lit("@"),
-                    F.substring_index(v, "@", -1))
+    return F.concat(permute_characters(F.substring_index(v, "@", 1), key, beyond_ascii=True),
+                    F.lit("@"), F.substring_index(v, "@", -1))
 
 
 def _ip(v: Column, key: str) -> Column:
@@ -137,13 +194,26 @@ def _phone(v: Column, key: str) -> Column:
     return F.when(digits.between(8, 15), permute_characters(v, key, keep_first=4))
 
 
-def _card(v: Column, key: str) -> Column:
+def valid_card(v: Column) -> Column:
     digits = F.regexp_replace(v, "[ -]", "")
-    valid = digits.rlike(CARD) & (luhn_sum(digits, 1) % 10 == 0)
+    return digits.rlike(CARD) & (luhn_sum(digits, 1) % 10 == 0)
+
+
+def card_pattern(text: Column) -> Column:
+    """Pattern of exactly the valid cards of a text, also between other numbers."""
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(
+        f"{CARD_START}(?=([2-6](?:[ -]?[0-9]){{{n - 1}}}){CARD_END})"), F.lit(1))
+        for n in CARD_DIGITS])
+    cards = F.array_join(F.array_distinct(F.filter(found, valid_card)), "|")
+    return F.when(text.rlike(CARD_HINT) & (cards != ""), F.concat(
+        F.lit(f"{CARD_START}(?:"), cards, F.lit(f"){CARD_END}"))).otherwise(NO_CARD)
+
+
+def _card(v: Column, key: str) -> Column:
     # The issuer digit stays, the check digit is worked out anew.
     body = permute_characters(F.substring(v, F.lit(1), F.length(v) - 1), key, keep_first=1)
     check = F.pmod(-luhn_sum(F.regexp_replace(body, "[ -]", ""), 0), F.lit(10))
-    return F.when(valid, F.concat(body, check.cast("string")))
+    return F.when(valid_card(v), F.concat(body, check.cast("string")))
 
 
 PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {
@@ -161,18 +231,22 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     a column named ``replaced`` in the input is overwritten.
     """
     text = F.col(text_col)
-    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
+    pattern = F.col("__pattern")
+    found = F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1))
 
     def replacement(value: Column) -> Column:
         choice = F.lit(None).cast("struct<kind:string,value:string>")
         for kind in reversed(PATTERNS):
             # A value found in context is told apart by its shape alone.
-            choice = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), F.struct(
+            shape = PATTERNS[kind].replace("<card>", NO_CARD) if kind != "card" else "[0-9 -]+"
+            choice = F.when(value.rlike(f"^(?:{shape})$"), F.struct(
                 F.lit(kind).alias("kind"), PSEUDONYMS[kind](value, f"{key}/{kind}").alias("value"))
             ).otherwise(choice)
         return F.struct(value.alias("old"), choice.alias("new"))
 
-    parts = docs.withColumn("__gaps", F.when(text.rlike(HINT), F.split(text, ANY, -1))) \
+    parts = docs.withColumn("__pattern", F.when(text.rlike(HINT), F.replace(
+        F.lit(ANY), F.lit("<card>"), card_pattern(text)))) \
+        .withColumn("__gaps", F.split(text, pattern, -1)) \
         .withColumn("__found", F.when(F.col("__gaps").isNotNull(), F.transform(found, replacement)))
     joined = F.zip_with("__gaps", "__found", lambda gap, f: F.concat(
         gap, F.coalesce(f.new.value, f.old, F.lit(""))))
@@ -192,7 +266,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
                              .otherwise(F.array_join(joined, "")))
             .withColumn("replaced", F.coalesce(places, F.array().cast(
                 "array<struct<kind:string,start:int,end:int>>")))
-            .drop("__gaps", "__found"))
+            .drop("__pattern", "__gaps", "__found"))
 
 
 def document_pseudonyms(spark: SparkSession, root: str, key: str = "chanscope") -> DataFrame:
