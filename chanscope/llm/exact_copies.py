@@ -8,7 +8,7 @@ by digest, text and salt merges them across tasks with a hot digest spread over
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanscope.llm.corpus import SPACES, documents
@@ -25,7 +25,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``group_size``, whether the row itself is ``kept``, and ``text_sha256``.
 
     Of equal texts the row with the longest original text stays, then the one with
-    the smallest id.  Null, empty and blank texts are equal to each other.  Rows that
+    the smallest id, null ids last.  Null, empty and blank texts are equal to each other.  Rows that
     repeat an id are counted one by one and are kept or dropped together.  An empty
     table gives no rows.  Other columns of the input are ignored.
     """
@@ -37,7 +37,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.md5(content).alias("check"),
         # In ascending order the longest original text comes first, then the smallest id.
         F.struct((-F.length(F.coalesce(F.col(text_col), F.lit("")))).alias("length"),
-                 F.col(id_col).alias("id")).alias("rank"))
+                 F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id")).alias("rank"))
     salted = (rows.groupBy("digest", "check", "content",
                            F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
               .agg(F.min("rank").alias("rank"), F.count(F.lit(1)).alias("n")))
@@ -54,10 +54,16 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``copy_groups`` keeps, with all their columns."""
-    kept = (copy_groups(docs, id_col, text_col).where("kept")
-            .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(kept, id_col, "left_semi")
+    """Exactly one row of each group of equal texts, with all its columns: the one that
+    ``copy_groups`` keeps, or any one of them if several rows have its id and length."""
+    content = without_spaces(F.col(text_col))
+    # Spark keeps one row per group and task before it shuffles, so no group is hot.
+    best = Window.partitionBy("__digest", "__check").orderBy(
+        F.desc(F.length(F.coalesce(F.col(text_col), F.lit("")))), F.asc_nulls_last(id_col))
+    return (docs.withColumn("__digest", F.unhex(F.sha2(content, 256)))
+            .withColumn("__check", F.md5(content))
+            .withColumn("__place", F.row_number().over(best)).where("__place = 1")
+            .drop("__digest", "__check", "__place"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from chanscope.llm.anchors import shared_keys, with_copies
 from chanscope.llm.components import components
 from chanscope.llm.corpus import documents
 from chanscope.llm.repeated_windows import WordHashes
-from chanscope.session import checkpoint_root
+from chanscope.session import checkpoint_root, fresh_folder
 
 WORDS = 5
 PERCENT = 80
@@ -179,7 +179,15 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      **options) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of linked documents."""
-    kept = (linked_documents(docs, id_col=id_col, text_col=text_col, **options)
-            .where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(kept, id_col, "left_semi")
+    """Exactly one row of each group of linked documents, with all its columns: one with the
+    smallest id, null ids last.  Rows without shingles link with nothing and all stay."""
+    # Ids can be null or repeat, so rows are numbered, and written to keep their numbers.
+    folder = fresh_folder(docs.sparkSession, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    kept = (linked_documents(rows, id_col="__row", text_col=text_col, **options)
+            .join(rows.select(F.col("__row").alias("doc_id"), F.col(id_col).alias("id")), "doc_id")
+            .groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "doc_id")).alias("best"))
+            .select(F.col("best.doc_id").alias("__row")))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

@@ -12,7 +12,7 @@ from chanscope.llm.components import components
 from chanscope.llm.exact_copies import copy_groups, drop_copies
 from chanscope.llm.repeated_bytes import drop_repeated_bytes
 from chanscope.llm.repeated_windows import drop_repeats
-from chanscope.llm.shingle_join import linked_documents
+from chanscope.llm.shingle_join import drop_near_copies, linked_documents
 
 SCHEMA = "doc_id bigint, text string, starts string, anchor string"
 
@@ -70,6 +70,24 @@ def test_exact_copies_keep_the_longest_then_the_first(spark, texts):
     assert got[blank[0]].text_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_one_row_stays_of_copies_with_repeated_or_null_ids(spark):
+    near = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame(
+        [(1, "same", "s", None), (1, "same", "s", None), (None, "also", "s", None),
+         (2, "also", "s", None), (None, "lone", "s", None), (None, "lone", "s", None),
+         (3, near, "s", None), (3, near + " x", "s", None), (None, near + " y", "s", None),
+         (3, "other text", "s", None)], SCHEMA)
+    exact = drop_copies(docs)
+    assert sorted((r.doc_id or 0, r.text) for r in exact.collect()) == sorted([
+        (1, "same"), (2, "also"), (0, "lone"), (3, near), (3, near + " x"), (0, near + " y"),
+        (3, "other text")])
+    groups = {r.keep_id for r in copy_groups(docs).where("group_size = 2").collect()}
+    assert groups == {1, 2, None}
+    left = [(r.doc_id, r.text[:5]) for r in drop_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([
+        (1, "same"), (2, "also"), (None, "lone"), (3, near[:5]), (3, "other")], key=str)
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
