@@ -26,8 +26,9 @@ STRONG = {
 WEAK = {
     "identifier": (r"""(?i)\b((?:user(?:name)?|login|account|client_?id|key_?id)["']?"""
                    r"""\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,})""", 1, 1),
-    "material": (r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z+/_=-]{0,63}[0-9])(?=[^A-Z]{0,63}[A-Z])"
-                 r"(?=[^a-z]{0,63}[a-z])[A-Za-z0-9+/_=-]{20,64})(?![A-Za-z0-9+/_=-])", 1, 20),
+    # Of any length, with a digit, an upper and a lower case letter.
+    "material": (r"(?<![A-Za-z0-9+/_=-])((?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])"
+                 r"(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{20,}+)", 1, 20),
     "endpoint": (r"\b((?:https?|ftp|ssh|jdbc:\w{1,20}|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)"
                  r"""://[^\x00-\x20"'<>]+)""", 1, 1),
 }
