@@ -16,6 +16,19 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "documents")
 
 
+def encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text, id`` of every row, the text as UTF-8 bytes and empty for null.
+
+    ``id`` is the original id.  ``doc_id`` is the same, but where that is null it is a
+    number above 2**62 made from the text: rows without an id come after the others, and
+    those with equal texts are taken for copies of one row.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    from_text = F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.select(F.coalesce(F.col(id_col), from_text).alias("doc_id"),
+                       F.encode(text, "utf-8").alias("text"), F.col(id_col).alias("id"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanscope.llm.anchors import Runs, anchor_runs, inner_docs, shared_keys, with_copies
-from chanscope.llm.corpus import documents
+from chanscope.llm.corpus import documents, encoded
 
 LENGTH = 50
 
@@ -142,10 +142,10 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
 
     Words are runs between ASCII white space.  Null and empty texts have none and give an
     empty text; texts shorter than ``length`` words keep all.  Repeats within one document
-    stay.  Rows that repeat an id are taken for copies of one row.
+    stay.  Rows that repeat an id are taken for copies of one row; rows without one come
+    after all others.
     """
-    source = with_copies(docs.select(F.col(id_col).alias("doc_id"), F.encode(
-        F.coalesce(F.col(text_col), F.lit("")), "utf-8").alias("text")))
+    source = with_copies(encoded(docs, id_col, text_col))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +166,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     return (source.join(repeated_windows(source, length), "doc_id", "left")
-            .select("doc_id", "text", "starts", "copied").mapInArrow(
+            .select("id", "text", "starts", "copied").mapInArrow(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, text string"))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chanscope.llm.anchors import shared_keys, with_copies
 from chanscope.llm.components import components
-from chanscope.llm.corpus import documents
+from chanscope.llm.corpus import documents, encoded
 from chanscope.llm.repeated_windows import WordHashes
 from chanscope.session import checkpoint_root, fresh_folder
 
@@ -105,10 +105,10 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     ASCII letters count as lower case.  A text with fewer words is one shingle; null,
     empty and blank texts have none and link with nothing.  Rows that repeat an id are
-    taken for copies of one row.
+    taken for copies of one row.  Rows without an id come after all others, and a group of
+    only such rows is named by a number above 2**62.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.encode(
-        F.coalesce(F.col(text_col), F.lit("")), "utf-8").alias("text"))
+    source = encoded(docs, id_col, text_col)
     shingler = Shingler(words)
 
     @F.arrow_udf("struct<n:bigint,digest:binary>")
@@ -120,12 +120,12 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
             ["n", "digest"])
 
     checkpoint_root(docs.sparkSession)
-    checked = (source.select("doc_id", outline("text").alias("set"))
-               .select("doc_id", "set.n", "set.digest")).checkpoint()
+    checked = (source.select("doc_id", "id", outline("text").alias("set"))
+               .select("doc_id", "id", "set.n", "set.digest")).checkpoint()
     firsts = checked.where("n > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
     members = (checked.join(firsts.drop("n"), "digest", "left")
-               .select("doc_id", "n", F.when(F.col("n") > 0, F.col("first_id"))
+               .select("doc_id", "id", "n", F.when(F.col("n") > 0, F.col("first_id"))
                        .otherwise(F.col("doc_id")).alias("first_id")))
     heads = members.where("doc_id = first_id and n > 0").select("doc_id", "n").distinct()
 
@@ -168,7 +168,7 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
              .groupBy("cell", "i", "j").applyInArrow(link, "doc_id bigint, other bigint"))
     groups = components(links, "doc_id", "other")
     return (members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
+            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "first_id").alias("component_id")))
 
 

@@ -107,6 +107,20 @@ def test_linked_documents_lose_no_link(spark, texts):
         {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_rows_without_an_id_come_last(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, words, "s", None), (7, words + " x", "s", None),
+                                  (None, "lone", "s", None), (None, None, "s", None)], SCHEMA)
+    assert {(r.doc_id, r.text) for r in drop_repeats(docs).collect()} == {
+        (7, words + " x"), (None, ""), (None, "lone")}
+    assert {(r.doc_id, bytes(r.kept)) for r in drop_repeated_bytes(docs).collect()} == {
+        (7, (words + " x").encode()), (None, b""), (None, b"lone")}
+    got = linked_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id == 7) for r in got) == [
+        (0, 0, False), (0, 1, False), (0, 56, True), (7, 57, True)]
+    assert all(r.component_id is not None for r in got)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.node: r.component for r in components(
