@@ -8,9 +8,11 @@ import random
 
 import pytest
 
+from chanscope.llm.anchors import with_copies
 from chanscope.llm.components import components
+from chanscope.llm.corpus import encoded
 from chanscope.llm.exact_copies import copy_groups, drop_copies
-from chanscope.llm.repeated_bytes import drop_repeated_bytes
+from chanscope.llm.repeated_bytes import drop_repeated_bytes, repeated_spans, shared_pieces
 from chanscope.llm.repeated_windows import drop_repeats
 from chanscope.llm.shingle_join import drop_near_copies, linked_documents
 
@@ -59,6 +61,21 @@ def test_repeated_bytes(spark, texts):
     assert {r.doc_id: bytes(r.kept) for r in got} == {i: bytes(w) for i, w in want.items()}
 
 
+def test_a_common_passage_overloads_no_anchor(spark):
+    rng = random.Random(11)
+    own = lambda: "".join(rng.choice("abcdefgh") for _ in range(60))
+    passage = own() + own()
+    docs = with_copies(encoded(spark.createDataFrame(
+        [(i, own() + passage + own(), "s", None) for i in range(200)], SCHEMA), "doc_id", "text"))
+    open_ = shared_pieces(docs, hot=20).where("piece is not null").groupBy("anchor").count()
+    assert open_.agg({"count": "max"}).first()[0] <= 20
+
+    def covered(hot):
+        return {r.doc_id: {p for s in r.spans for p in range(s.start, s.end)}
+                for r in repeated_spans(docs, hot=hot).collect()}
+    assert covered(20) == covered(1000) and len(covered(20)) == 199
+
+
 def test_exact_copies_keep_the_longest_then_the_first(spark, texts):
     got = {r.doc_id: r for r in copy_groups(spark.createDataFrame(texts, SCHEMA)).collect()}
     assert len(got) == len(texts)
