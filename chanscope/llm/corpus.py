@@ -29,6 +29,30 @@ def encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.encode(text, "utf-8").alias("text"), F.col(id_col).alias("id"))
 
 
+def sample(rows: DataFrame, n: int, id_col: str = "doc_id") -> DataFrame:
+    """The rows of at most ``n`` ids, chosen by a hash of the id.  Rows without an id are
+    left out.  Ids are chosen first, so no other column is moved or sorted."""
+    ids = (rows.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+           .orderBy(F.xxhash64(id_col), id_col).limit(n))
+    return rows.join(F.broadcast(ids), id_col, "left_semi")
+
+
+def most_frequent(counts: DataFrame, n_col: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the highest numbers in ``n_col``, at most ``limit``.
+
+    They are cut at a level: rows with equal numbers stay or go together, and nothing is
+    sorted.  ``counts`` is read twice, so it should be stored."""
+    level = F.floor(F.log2(n_col) * 32)
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    total, least = 0, None
+    for size in sizes:  # at most 32 for each doubling of the numbers
+        total += size["count"]
+        if total > limit:
+            break
+        least = size.level
+    return counts.where(level >= least) if least is not None else counts.limit(0)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
