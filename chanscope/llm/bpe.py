@@ -23,8 +23,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.corpus import documents
+from chanscope.llm.corpus import documents, groups, most_frequent, text_groups
 from chanscope.llm.lexicon import Lexicon, build
+from chanscope.session import checkpoint_root
 
 LEXICON_WORDS = 200_000
 
@@ -42,10 +43,6 @@ LONG_WORD = 100
 NO_PAIR = (1 << 60, -1)
 # A worker remembers, and counts, at most about this many distinct units at a time.
 UNITS_AT_ONCE = 200_000
-# Texts are worked on in groups of about this many characters or ids, so that memory does
-# not grow with the batch.
-GROUP = 250_000
-
 
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file: itself if
@@ -65,13 +62,6 @@ def split_unit(unit: str) -> list[str]:
     return WORDS.findall(unit)
 
 
-def groups(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that end at ``ends``, each about ``GROUP`` long or
-    one longer text."""
-    cuts = (np.flatnonzero(np.diff(ends // GROUP)) + 1).tolist()
-    return zip([0, *cuts], [*cuts, len(ends)])
-
-
 class Codec:
     """A byte-level vocabulary with its merges and special tokens."""
 
@@ -149,14 +139,11 @@ class Codec:
                ) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers.  ``known`` holds the ids of
         units met before and is filled further."""
-        packed: list[bytes] = []
-        for first, last in groups(np.cumsum([len(t) for t in texts], dtype=np.int64)):
-            if len(known) > UNITS_AT_ONCE:
-                known.clear()
-            split = [self.units(t) for t in texts[first:last]]
-            self._learn(set(chain.from_iterable(split)).difference(known), lexicon, known)
-            packed += [b"".join(map(known.__getitem__, us)) for us in split]
-        return packed
+        if len(known) > UNITS_AT_ONCE:
+            known.clear()
+        split = [self.units(t) for t in texts]
+        self._learn(set(chain.from_iterable(split)).difference(known), lexicon, known)
+        return [b"".join(map(known.__getitem__, us)) for us in split]
 
     def _learn(self, units: set[str], lexicon: Lexicon | None, known: dict[str, bytes]) -> None:
         """Adds the ids of ``units`` to ``known``."""
@@ -191,39 +178,37 @@ class Codec:
 
 
 class Worker:
-    """A codec as tasks see it: broadcast once, its automaton mapped on first use."""
+    """A codec as tasks see it: sent once, and kept by each Python process with its mapped
+    automaton and the units it knows."""
 
     def __init__(self, spark: SparkSession, codec: Codec):
-        self.state = spark.sparkContext.broadcast(vars(codec))
-        self.mapped: Lexicon | None = None
-        self.known: dict[str, bytes] = {}
+        self.state = spark.sparkContext.broadcast({"codec": codec})
 
-    def codec(self) -> Codec:
-        codec = Codec.__new__(Codec)
-        vars(codec).update(self.state.value)
-        return codec
+    def parts(self) -> tuple[Codec, Lexicon | None, dict[str, bytes]]:
+        held = self.state.value
+        if "known" not in held:
+            codec = held["codec"]
+            held["lexicon"] = Lexicon(codec.automaton) if codec.automaton else None
+            codec.automaton = b""  # it is mapped from a file now
+            held["known"] = {}
+        return held["codec"], held["lexicon"], held["known"]
 
-    def lexicon(self) -> Lexicon | None:
-        if self.mapped is None and self.state.value["automaton"]:
-            self.mapped = Lexicon(self.state.value["automaton"])
-        return self.mapped
 
-
-def frequent_words(docs: DataFrame, codec: Codec, n: int = LEXICON_WORDS,
-                   text_col: str = "text") -> list[str]:
-    """The ``n`` most frequent words of all texts, counted over the whole corpus."""
+def word_counts(docs: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
+    """``word, n``: how often each word occurs in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = worker.codec().units
+        units = worker.parts()[0].units
         unit_counts: Counter[str] = Counter()
         for batch in batches:
-            unit_counts.update(chain.from_iterable(
-                units(t or "") for t in batch.column(0).to_pylist()))
-            if len(unit_counts) > UNITS_AT_ONCE:
-                yield word_counts(unit_counts)
-                unit_counts.clear()
-        yield word_counts(unit_counts)
-
-    def word_counts(unit_counts: Counter[str]) -> pa.RecordBatch:
+            for first, last in text_groups(batch.column(0)):
+                unit_counts.update(chain.from_iterable(
+                    units(t or "") for t in batch.column(0).slice(first, last - first).to_pylist()))
+                if len(unit_counts) > UNITS_AT_ONCE:
+                    yield of_words(unit_counts)
+                    unit_counts.clear()
+        yield of_words(unit_counts)
+
+    def of_words(unit_counts: Counter[str]) -> pa.RecordBatch:
         counts: Counter[str] = Counter()
         for unit, n in unit_counts.items():
             for word in split_unit(unit):
@@ -233,33 +218,54 @@ def frequent_words(docs: DataFrame, codec: Codec, n: int = LEXICON_WORDS,
             ["word", "n"])
 
     worker = Worker(docs.sparkSession, codec)
-    top = (docs.select(text_col).mapInArrow(count, "word string, n bigint")
-           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n))
-    return [r.word for r in top.collect()]
+    return (docs.select(text_col).mapInArrow(count, "word string, n bigint")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def with_lexicon(docs: DataFrame, codec: Codec, n: int = LEXICON_WORDS,
                  text_col: str = "text") -> Codec:
-    """``codec`` with an automaton of the corpus's ``n`` most frequent words."""
-    words = [w for w in frequent_words(docs, codec, n, text_col) if w not in codec.special]
-    codec.automaton = build({w.encode(): codec.merge(w.encode()) for w in words})
+    """``codec`` with an automaton of the corpus's most frequent words, up to ``n``."""
+    checkpoint_root(docs.sparkSession)
+    counts = word_counts(docs, codec, text_col).checkpoint()
+    words = [r.word for r in most_frequent(counts, "n", n).select("word").collect()]
+    codec.automaton = build({w.encode(): codec.merge(w.encode()) for w in words
+                             if w not in codec.special})
     return codec
 
 
-def encode(docs: DataFrame, codec: Codec, text_col: str = "text", to: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of ``text_col`` in column ``to`` (replaced if it is
-    there).  Null and empty texts have no ids."""
+def encode(docs: DataFrame, codec: Codec, text_col: str = "text", to: str = "ids",
+           decoded_to: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of ``text_col`` in column ``to`` and, if asked for, the
+    text that these decode to in ``decoded_to`` (both replaced if they are there).
+
+    Null and empty texts have no ids and decode to an empty text."""
     worker = Worker(docs.sparkSession, codec)
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        packed = worker.codec().encode(
-            [t or "" for t in texts.to_pylist()], worker.lexicon(), worker.known)
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return pa.ListArray.from_arrays(
-            pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-    # Marked so that decoding reads the finished column instead of encoding once more.
-    return docs.withColumn(to, ids.asNondeterministic()(text_col))
+    def coded(texts: pa.Array) -> pa.Array:
+        codec, lexicon, known = worker.parts()
+        ids, sizes, decoded = [], [np.zeros(1, np.int64)], []
+        for first, last in text_groups(texts):
+            packed = codec.encode([t or "" for t in texts.slice(first, last - first).to_pylist()],
+                                  lexicon, known)
+            ids.append(np.frombuffer(b"".join(packed), np.int32))
+            sizes.append(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
+            if decoded_to:
+                decoded.append(pa.array(codec.decode(ids[-1], np.cumsum(sizes[-1])), pa.string()))
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+            pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        if not decoded_to:
+            return lists
+        return pa.StructArray.from_arrays(
+            [lists, pa.concat_arrays(decoded or [pa.array([], pa.string())])], ["ids", "text"])
+
+    if not decoded_to:
+        return docs.withColumn(to, F.arrow_udf(coded, "array<int>")(text_col))
+    # Marked so that both columns come from one call.
+    both = F.arrow_udf(coded, "struct<ids:array<int>,text:string>").asNondeterministic()
+    return (docs.withColumn("__coded", both(text_col))
+            .withColumns({to: F.col("__coded.ids"), decoded_to: F.col("__coded.text")})
+            .drop("__coded"))
 
 
 def decode(docs: DataFrame, codec: Codec, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
@@ -271,7 +277,7 @@ def decode(docs: DataFrame, codec: Codec, ids_col: str = "ids", to: str = "decod
     def text(ids: pa.Array) -> pa.Array:
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        return pa.array(worker.codec().decode(flat, ends), pa.string())
+        return pa.array(worker.parts()[0].decode(flat, ends), pa.string())
     return docs.withColumn(to, text(ids_col))
 
 
@@ -286,8 +292,7 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     """Token counts and digests of every document, encoded and decoded again."""
     docs = documents(spark, root).select("doc_id", "text")
     codec = with_lexicon(docs, default_codec(vocabulary))
-    both = decode(encode(docs, codec).drop("text"), codec)
-    return both.select(
+    return encode(docs, codec, decoded_to="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,9 @@ from chanscope.sources.tables import load
 # Words are the runs between these six ASCII white-space characters.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# Python steps work on groups of texts of about this many characters or ids, so that their
+# memory does not grow with the batch.
+GROUP = 250_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +37,19 @@ def encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.encode(text, "utf-8").alias("text"), F.col(id_col).alias("id"))
 
 
+def groups(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that end at ``ends``, each about ``GROUP`` long or
+    one longer text."""
+    cuts = (np.flatnonzero(np.diff(ends // GROUP)) + 1).tolist()
+    return zip([0, *cuts], [*cuts, len(ends)])
+
+
+def text_groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Such ranges for a column of texts; none if it is empty."""
+    sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    return groups(np.cumsum(sizes, dtype=np.int64)) if len(sizes) else iter(())
+
+
 def sample(rows: DataFrame, n: int, id_col: str = "doc_id") -> DataFrame:
     """The rows of at most ``n`` ids, chosen by a hash of the id.  Rows without an id are
     left out.  Ids are chosen first, so no other column is moved or sorted."""

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.bpe import groups
-from chanscope.llm.corpus import documents, most_frequent, sample
+from chanscope.llm.corpus import documents, most_frequent, sample, text_groups
 from chanscope.session import checkpoint_root
 
 # Letters in a counted sequence.
@@ -192,9 +191,7 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter[str]] = {}
         for batch in batches:
-            lengths = pa.compute.binary_length(batch.column(0)).fill_null(0)
-            ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
-            for first, last in groups(ends):
+            for first, last in text_groups(batch.column(0)):
                 part = batch.slice(first, last - first)
                 for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     words.setdefault(lang, Counter()).update((text or "").split())
@@ -271,9 +268,8 @@ def identify(docs: DataFrame, identifier: Identifier, text_col: str = "text", to
 
     @F.arrow_udf(SCORED)
     def language(texts: pa.Array) -> pa.Array:
-        lengths = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
         found: list[tuple] = []
-        for first, last in groups(np.cumsum(lengths, dtype=np.int64)):
+        for first, last in text_groups(texts):
             part = texts.slice(first, last - first).to_pylist()
             found += (shared.value.identify(part) if shared.value.languages
                       else [(UNKNOWN, 0.0, None)] * len(part))

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chanscope.llm.bpe import byte_characters, groups
-from chanscope.llm.corpus import documents, most_frequent
+from chanscope.llm.bpe import byte_characters
+from chanscope.llm.corpus import documents, most_frequent, text_groups
 from chanscope.session import checkpoint_root
 
 # Text up to the next space that follows a visible character.
@@ -202,12 +202,9 @@ class Worker:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = Aligner(*self.files.value)
         for batch in batches:
-            lengths = pa.compute.binary_length(batch.column(batch.num_columns - 1)).fill_null(0)
-            ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
-            for first, last in groups(ends):
+            for first, last in text_groups(batch.column(batch.num_columns - 1)):
                 part = batch.slice(first, last - first)
-                if part.num_rows:
-                    yield part, aligner.align(part.column(part.num_columns - 1).to_pylist())
+                yield part, aligner.align(part.column(part.num_columns - 1).to_pylist())
 
 
 def pair_counts(texts: DataFrame, worker: Worker) -> DataFrame:

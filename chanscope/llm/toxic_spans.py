@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm.corpus import documents
+from chanscope.llm.corpus import documents, sample as sample_of, text_groups
 from chanscope.sources.tables import load
 
 # The model is fitted on at most this many labelled documents, chosen by a hash.
@@ -93,29 +93,31 @@ class Tagger:
     """The fitted field and the line that turns its marginals into a document score."""
 
     def __init__(self, texts: list[str], toxic: list[int], rounds: int = 25):
-        split = [t.split() for t in texts]
         labels = np.array(toxic, bool)
         seen = (Counter(), Counter())
-        for ws, label in zip(split, labels.tolist()):
+        word_number: dict[str, int] = {}
+        numbers = []
+        for text, label in zip(texts, labels.tolist()):
+            ws = text.split()
             seen[label].update({f for w in set(ws) for f in forms(w)})
+            numbers.append(np.fromiter((word_number.setdefault(w, len(word_number)) for w in ws),
+                                       np.int64, len(ws)))
         n = np.array([(~labels).sum(), labels.sum()]) + 1
         known = [f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= 4]
         known.sort()
         odds = {f: np.log((seen[1][f] + 0.5) / n[1] * n[0] / (seen[0][f] + 0.5)) for f in known}
         del seen
         number = {f: i for i, f in enumerate(known)}
-        words = list(dict.fromkeys(w for ws in split for w in ws))
-        word_number = {w: i for i, w in enumerate(words)}
+        words = list(word_number)
         features = [[number[f] for f in forms(w) if f in number] for w in words]
         pairs = np.stack([
             np.repeat(np.arange(len(words)), np.fromiter(map(len, features), int, len(words))),
             np.fromiter((f for fs in features for f in fs), np.int64)], 1)
         marked = np.bincount(pairs[:, 0], np.array([odds[f] > 3 for f in known], float)[pairs[:, 1]],
                              len(words)) > 0
-        lengths = np.array([len(ws) for ws in split], np.int64)
-        tokens = np.fromiter((word_number[w] for ws in split for w in ws), np.int64,
-                             lengths.sum())
-        del word_number, features
+        lengths = np.array(list(map(len, numbers)), np.int64)
+        tokens = np.concatenate([np.zeros(0, np.int64), *numbers])
+        del word_number, numbers, features
         tags = (marked[tokens] & np.repeat(labels, lengths)).astype(float)
         # Training cuts long texts into pieces, so that all chains are short.
         pieces = np.array([min(PIECE, n - i) for n in lengths for i in range(0, n, PIECE)],
@@ -143,8 +145,12 @@ class Tagger:
         self.weights = {f: float(w) for f, w in zip(known, weights) if abs(w) > 1e-3}
         self.bias, self.moves = float(bias), moves
 
+        if not labels.any():  # nothing to tell apart
+            self.line = np.array([-5.0, 0.0])
+            return
         self.line = np.zeros(2)
-        x = np.stack([np.ones(len(texts)), self._amount(self.tag(texts))], 1)
+        amounts = [self._amount(self.tag(texts[i:i + 100])) for i in range(0, len(texts), 100)]
+        x = np.stack([np.ones(len(texts)), np.concatenate([np.zeros(0), *amounts])], 1)
         for _ in range(30):  # Newton steps with a weak pull towards zero
             p = _sigmoid(x @ self.line)
             curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
@@ -164,11 +170,11 @@ class Tagger:
         lengths = np.array([len(ws) for ws in split], np.int64)
         scores = np.array([score[w] for ws in split for w in ws], float)
         tagged, _ = Chain(lengths).marginals(scores, self.moves)
-        return np.split(tagged, np.cumsum(lengths)[:-1])
+        return np.split(tagged, np.cumsum(lengths)[:-1]) if texts else []
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, list[list[dict]]]:
         """Score and offending spans, in characters, of each text."""
-        tagged = self.tag(texts) if texts else []
+        tagged = self.tag(texts)
         spans = []
         for text, p in zip(texts, tagged):
             found: list[dict] = []
@@ -184,15 +190,15 @@ class Tagger:
         return _sigmoid(self.line[0] + self.line[1] * self._amount(tagged)), spans
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Tagger:
-    """A tagger fitted on up to ``sample`` rows of ``doc_id, text, toxic``.
+def fit(labelled: DataFrame) -> Tagger:
+    """A tagger fitted on all rows of ``text, toxic``, which the caller keeps few.
 
     Rows without a label are left out, null texts count as empty.  Without any toxic
-    row every text scores low.
+    row, or any row at all, every text scores low.
     """
-    rows = (labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
-            .select("text", "toxic").limit(sample).collect())
-    return Tagger([r.text or "" for r in rows], [int(r.toxic) for r in rows])
+    rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")), "toxic").collect()
+    rows.sort()
+    return Tagger([r[0] for r in rows], [int(r[1]) for r in rows])
 
 
 def score(docs: DataFrame, tagger: Tagger, text_col: str = "text", to: str = "toxicity"
@@ -201,7 +207,12 @@ def score(docs: DataFrame, tagger: Tagger, text_col: str = "text", to: str = "to
     and ``spans``, the offending places as character ranges, end excluded."""
     @F.arrow_udf("struct<score:double,spans:array<struct<start:int,end:int>>>")
     def toxicity(texts: pa.Array) -> pa.Array:
-        scores, spans = tagger.score([t or "" for t in texts.to_pylist()])
+        scores: list[float] = []
+        spans: list[list[dict]] = []
+        for first, last in text_groups(texts):
+            part = tagger.score([t or "" for t in texts.slice(first, last - first).to_pylist()])
+            scores += part[0].tolist()
+            spans += part[1]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays(
             [pa.array(scores, pa.float64()), pa.array(spans, kind)], ["score", "spans"])
@@ -213,10 +224,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def fit_on_labels(spark: SparkSession, root: str) -> Tagger:
-    """A tagger fitted on the labelled documents that are not held out."""
-    labels = load(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit(documents(spark, root).select("doc_id", "text").join(labels, "doc_id"))
+def fit_on_labels(spark: SparkSession, root: str, sample: int = SAMPLE) -> Tagger:
+    """A tagger fitted on up to ``sample`` labelled documents that are not held out.
+
+    They are chosen from the labels alone, so only their texts are read out."""
+    labels = load(spark, root, "labels").where(~held_out() & F.col("toxic").isNotNull())
+    chosen = sample_of(labels.select("doc_id", "toxic"), sample).limit(sample)
+    return fit(documents(spark, root).select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
