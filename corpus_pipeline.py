@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text they decode to."""
     codec = bpe.with_lexicon(docs, bpe.default_codec())
-    return bpe.decode(bpe.encode(docs, codec), codec, to="text")
+    return bpe.encode(docs, codec, decoded_to="text")
 
 
 STAGES = [
