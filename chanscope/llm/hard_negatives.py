@@ -24,8 +24,9 @@ from chanscope.session import checkpoint_root
 
 # A block holds about this many candidates.
 BLOCK = 100_000
-# Balls of fewer points are no nodes of their own: their points are scored directly.
-SPARSE = 32
+# Balls of fewer points are no nodes of their own: scoring their points directly costs less
+# than visiting a node.
+SPARSE = 500
 # After so many sparse balls in a row, the rest of a node counts as sparse.
 TRIES = 40
 SHRINK = 1.3

@@ -32,7 +32,9 @@ SEQUENCES = 1_000_000
 # The score is calibrated on at most this many labelled texts.
 SAMPLE = 2000
 # A worker remembers about this many distinct words at a time.
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 500_000
+# Losses of so many pairs of a frequent sequence and a language are worked out beforehand.
+PREPARED = 4_000_000
 UNKNOWN = "und"
 
 PRIME = 0x9E3779B97F4A7C15
@@ -60,6 +62,12 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
+def around(text: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """``hashes`` at each letter of a text, and at the letter before it."""
+    codes = code_points(text)
+    return hashes(codes), hashes(np.concatenate([np.zeros(1, np.uint64), codes])[:len(codes)])
+
+
 def padded(word: str) -> str:
     """A word between the blanks that let a model see where it begins and ends."""
     return " " * (ORDER - 1) + word + " "
@@ -70,10 +78,9 @@ class Letters:
 
     def __init__(self, sequences: list[str], counts: np.ndarray):
         at = np.arange(1, len(sequences) + 1) * ORDER - 1
-        codes = code_points("".join(sequences))
-        whole = hashes(codes)
-        before = hashes(np.concatenate([[0], codes[:-1]]).astype(np.uint64))
-        self.even = 1 / (len(np.unique(codes)) + 1)
+        text = "".join(sequences)
+        whole, before = around(text)
+        self.even = 1 / (len(set(text)) + 1)
         self.levels = []
         for order in range(ORDER, 0, -1):
             keys, first = np.unique(whole[order][at], return_index=True)
@@ -112,6 +119,14 @@ class Identifier:
     def __init__(self, counts: dict[str, tuple[list[str], np.ndarray]]):
         self.languages = sorted(counts)
         self.models = [Letters(*counts[language]) for language in self.languages]
+        total: Counter[str] = Counter()
+        for sequences, numbers in counts.values():
+            total.update(dict(zip(sequences, numbers.tolist())))
+        common = [s for s, _ in total.most_common(PREPARED // max(len(counts), 1))]
+        at = np.arange(1, len(common) + 1) * ORDER - 1
+        whole, before = around("".join(common))
+        keys, first = np.unique(whole[ORDER][at], return_index=True)
+        self.prepared = keys, self.losses_at(whole, before, at[first])
         # Until it is calibrated, a score only follows the lead over the next language.
         self.curve = np.array([0.0, 0.0, 1.0, 0.0])
         self.forget()
@@ -121,19 +136,28 @@ class Identifier:
         self.losses = np.zeros((0, len(self.languages)))
         self.sizes = np.zeros(0, np.int64)
 
+    def losses_at(self, whole: list[np.ndarray], before: list[np.ndarray], at: np.ndarray
+                  ) -> np.ndarray:
+        """What the places ``at`` cost, a column for each language."""
+        whole, before = ([h[at] for h in side] for side in (whole, before))
+        losses = [m.loss(whole, before) for m in self.models]
+        return np.array(losses).reshape(len(losses), len(at)).T
+
     def learn(self, words: list[str]) -> None:
         """Rates new words in every language."""
         clean = [letters(w) for w in words]
-        text = "".join(padded(w) for w in clean)
-        codes = code_points(text)
-        whole, before = hashes(codes), hashes(np.concatenate([[0], codes[:-1]]).astype(np.uint64))
+        whole, before = around("".join(map(padded, clean)))
         lengths = np.fromiter(map(len, clean), np.int64, len(clean))
         owner = np.repeat(np.arange(len(clean)), lengths + ORDER)
-        step = np.arange(len(codes)) - np.repeat(np.cumsum(lengths + ORDER) - lengths - ORDER,
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(lengths + ORDER) - lengths - ORDER,
                                                  lengths + ORDER)
-        real = (step >= ORDER - 1) & (lengths[owner] > 0)
-        whole, before = ([h[real] for h in side] for side in (whole, before))
-        losses = [np.bincount(owner[real], m.loss(whole, before), len(clean)) for m in self.models]
+        real = np.flatnonzero((step >= ORDER - 1) & (lengths[owner] > 0))
+        keys, prepared = self.prepared
+        at = np.minimum(np.searchsorted(keys, whole[ORDER][real]), len(keys) - 1)
+        cost = prepared[at]
+        new = np.flatnonzero(keys[at] != whole[ORDER][real])
+        cost[new] = self.losses_at(whole, before, real[new])
+        losses = [np.bincount(owner[real], c, len(clean)) for c in cost.T]
         self.losses = np.concatenate([self.losses, np.stack(losses, 1)])
         self.sizes = np.concatenate([self.sizes, np.where(lengths > 0, lengths + 1, 0)])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))

@@ -6,8 +6,8 @@ pairs of tokens that overlap, and products with matrices of tokens by groups giv
 that lie in the same smallest stretch of text at whose ends both tokenizers cut.  The
 matrices are kept as compressed rows and multiplied row by row.
 
-No token of either vocabulary crosses from a word to the space behind it, so texts are cut
-there, and each distinct piece is tokenised and multiplied once for many texts.
+No token crosses from a word to the space or line end behind it, so texts are cut there, and
+each distinct piece is tokenised and multiplied once for many texts.
 """
 
 from __future__ import annotations
@@ -28,15 +28,20 @@ from chanscope.llm.bpe import byte_characters
 from chanscope.llm.corpus import documents, most_frequent, text_groups
 from chanscope.session import checkpoint_root
 
-# Text up to the next space that follows a visible character.
-PIECES = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
+# Text up to the next space or line end that follows a visible character.
+PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # A worker remembers about this many distinct pieces of text at a time.
-PIECES_AT_ONCE = 100_000
+PIECES_AT_ONCE = 300_000
+# New pieces are tokenised so many at once, end to end.
+TOGETHER = 100
 # Counts of so many id pairs, the most frequent ones, are sent to all workers.
 FREQUENT = 1_000_000
 # Partial counts leave a task when it holds so many.
 PARTIAL = 2_000_000
 
+# The sign that stands for a space in the second vocabulary.
+BLANK = "\u2581"
+
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
 
 
@@ -102,11 +107,18 @@ class Aligner:
         to_byte = byte_characters()
         self.a_bytes = [bytes(to_byte.get(c, 0) for c in self.a.id_to_token(i) or "")
                         for i in range(self.a.get_vocab_size())]
-        n = self.b.get_piece_size()
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace("▁", " ").encode()
-                        for i in range(n)]
-        self.width = len(self.a_bytes) * n
+        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i)
+                        else name.replace(BLANK, " ").encode() for i, name in enumerate(names)]
+        if any(re.search(f"[^{BLANK}]{BLANK}|\n", name) for name in names):
+            raise ValueError("the vocabulary has tokens that go beyond a word or a line")
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64)
+                                      for x in (self.a_bytes, self.b_bytes))
+        # How an id is written before each mark that can follow it.
+        self.written = np.array([f"{i}{mark}" for n, marks in (
+            (len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for mark in marks
+            for i in range(n)], object)
+        self.width = len(self.a_bytes) * len(self.b_bytes)
         self.forget()
 
     def forget(self) -> None:
@@ -116,51 +128,78 @@ class Aligner:
         self.whole = np.zeros(0, bool)
         self.links = Rows(*np.zeros((2, 0), np.int64))
 
+    def tokenise(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """Both tokenizers' ids of texts that begin with a space or a line end, and whether
+        both give the text back."""
+        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        # The second tokenizer puts a space before a text by itself.
+        b = self.b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
+        b = [(ids or [self.b.piece_to_id(BLANK)]) if t[0] == " " else ids[1:]
+             for t, ids in zip(texts, b)]
+        return a, b, [b"".join([self.a_bytes[i] for i in x]) == t.encode()
+                      == b"".join([self.b_bytes[i] for i in y]) for t, x, y in zip(texts, a, b)]
+
     def learn(self, pieces: list[str]) -> None:
-        """Tokenises new pieces of text, each beginning with a space, and links their tokens."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        blank = [self.b.piece_to_id("▁")]
-        b_ids = [ids or blank for ids in self.b.encode([p[1:] for p in pieces], num_threads=1)]
-        # Where a vocabulary can't give the text back, its tokens have no place in it.
-        whole = np.array([
-            b"".join([self.a_bytes[i] for i in a]) == p.encode() == b"".join(
-                [self.b_bytes[i] for i in b]) for p, a, b in zip(pieces, a_ids, b_ids)], bool)
-        a_ids = [ids if ok else [] for ids, ok in zip(a_ids, whole.tolist())]
-        b_ids = [ids if ok else [] for ids, ok in zip(b_ids, whole.tolist())]
-
-        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a_ids, b_ids))
-        a_lengths = np.fromiter((len(self.a_bytes[i]) for i in a.tolist()), np.int64, len(a))
-        b_lengths = np.fromiter((len(self.b_bytes[i]) for i in b.tolist()), np.int64, len(b))
+        """Tokenises new pieces of text and links their tokens."""
+        # Pieces with a blank at their end could join with the next one.
+        alone = [p for p in pieces if p[-1].isspace() or BLANK in p]
+        joined = [p for p in pieces if not (p[-1].isspace() or BLANK in p)]
+        runs = [joined[i:i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
+        pieces, a_ids, b_ids = [], [], []
+        for run, a, b, whole in zip(runs, *self.tokenise(["".join(r) for r in runs])):
+            if whole:
+                pieces += run
+                a_ids += a
+                b_ids += b
+            else:
+                alone += run
+        broken = []
+        for piece, a, b, whole in zip(alone, *self.tokenise(alone)):
+            if whole:
+                pieces.append(piece)
+                a_ids += a
+                b_ids += b
+            else:  # its tokens have no place in the text
+                broken.append(piece)
+
+        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        a_lengths, b_lengths = self.a_sizes[a], self.b_sizes[b]
         a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
-        cuts = np.intersect1d(a_ends, b_ends)
+        cuts = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends] if len(a) else a_ends
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(pieces)) for x in (a_ids, b_ids))
-        owner = np.repeat(np.arange(len(pieces)), n_a)
+        stops = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        owner = np.searchsorted(stops, a_ends)
+        per_a, per_b = (np.bincount(g, minlength=len(cuts)) for g in (a_group, b_group))
 
         overlaps = covered(a_lengths).product(covering(b_lengths), max(len(b), 1))
         by_group = Rows(np.ones(len(a), np.int64), a_group)
-        shared = by_group.product_sizes(Rows(np.bincount(b_group, minlength=len(cuts)),
-                                             np.arange(len(b))))
-        group_owner = owner[np.searchsorted(a_group, np.arange(len(cuts)))]
-        count = lambda of, weights=None: np.bincount(of, weights, len(pieces)).astype(np.int64)
+        shared = by_group.product_sizes(Rows(per_b, np.arange(len(b))))
         linked = overlaps.numbers()
+        n = len(pieces) + len(broken)
+
+        def count(of: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(of, weights, n).astype(np.int64)
+
         self.measures = np.concatenate([self.measures, np.stack([
-            n_a, n_b, count(group_owner), count(owner[linked]), count(owner, shared)], 1)])
-        self.whole = np.concatenate([self.whole, whole])
+            count(owner), count(np.searchsorted(stops, b_ends)), count(np.searchsorted(stops, cuts)),
+            count(owner[linked]), count(owner, shared)], 1)])
+        self.whole = np.concatenate([self.whole, np.arange(n) < len(pieces)])
         pairs = summed(owner[linked], a[linked] * len(self.b_bytes) + b[overlaps.columns],
-                       np.ones(len(linked), np.int64), len(pieces), self.width)
+                       np.ones(len(linked), np.int64), n, self.width)
         self.links = Rows(*(np.concatenate([getattr(self.links, part), getattr(pairs, part)])
                             for part in ("sizes", "columns", "values")))
 
-        sides = []
-        for ids, group in ((a, a_group), (b, b_group)):
-            text = np.array(list(map(str, ids.tolist())), object)
-            starts = np.searchsorted(group, np.arange(len(cuts) + 1)).tolist()
-            sides.append([",".join(text[i:j]) for i, j in zip(starts, starts[1:])])
-        both = list(map("|".join, zip(*sides)))
-        starts = np.searchsorted(group_owner, np.arange(len(pieces) + 1)).tolist()
-        self.texts += [";".join(both[i:j]) for i, j in zip(starts, starts[1:])]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        # Each group's first ids, then its second ones, each with the mark that follows it.
+        ids = np.zeros(len(a) + len(b), np.int64)
+        a_last, b_last = np.isin(a_ends, cuts), np.isin(b_ends, cuts)
+        ids[np.arange(len(a)) + (np.cumsum(per_b) - per_b)[a_group]] = a + len(self.a_bytes) * a_last
+        ids[np.arange(len(b)) + np.cumsum(per_a)[b_group]] = (
+            2 * len(self.a_bytes) + b + len(self.b_bytes) * b_last)
+        text = self.written[ids].tolist()
+        ends = np.cumsum(self.measures[-n:, :2].sum(1)).tolist() if n else []
+        self.texts += ["".join(text[i:j]) for i, j in zip([0, *ends], ends)]
+        start = len(self.known)
+        self.known.update(zip([*pieces, *broken], range(start, start + n)))
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
         """For each text the ``MEASURES``, its groups, and how often it links each id pair.
@@ -183,24 +222,27 @@ class Aligner:
                              for i in range(len(MEASURES))], 1).astype(np.int64)
         ends = np.cumsum(np.bincount(text, minlength=len(split))).tolist()
         found = [self.texts[i] for i in pieces.tolist()]
-        written = [";".join(found[i:j]) for i, j in zip([0, *ends], ends)]
+        written = ["".join(found[i:j])[:-1] for i, j in zip([0, *ends], ends)]
         links = summed(text, pieces, np.ones(len(text), np.int64), len(split),
                        max(len(self.known), 1)).product(self.links, self.width)
         return measures, written, links
 
 
 class Worker:
-    """An aligner as tasks see it: the vocabulary files travel once and are read on first
-    use."""
+    """An aligner as tasks see it: the vocabulary files travel once, and each Python process
+    keeps what it knows."""
 
     def __init__(self, spark: SparkSession, byte_level: str, sentence_piece: str):
         with open(byte_level, encoding="utf-8") as a, open(sentence_piece, "rb") as b:
-            self.files = spark.sparkContext.broadcast((a.read(), b.read()))
+            self.state = spark.sparkContext.broadcast({"files": (a.read(), b.read())})
 
     def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Parts of the batches, texts in the last column, with what ``align`` finds."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(*self.files.value)
+        held = self.state.value
+        if "aligner" not in held:
+            held["aligner"] = Aligner(*held["files"])
+        aligner = held["aligner"]
         for batch in batches:
             for first, last in text_groups(batch.column(batch.num_columns - 1)):
                 part = batch.slice(first, last - first)
@@ -244,7 +286,7 @@ def align(docs: DataFrame, byte_level: str, sentence_piece: str, text_col: str =
     spark = docs.sparkSession
     checkpoint_root(spark)
     worker = Worker(spark, byte_level, sentence_piece)
-    n_b = sentencepiece.SentencePieceProcessor(model_proto=worker.files.value[1]).get_piece_size()
+    n_b = sentencepiece.SentencePieceProcessor(model_proto=worker.state.value["files"][1]).get_piece_size()
     same_first = Window.partitionBy(F.expr(f"pair div {n_b}"))
     counts = (pair_counts(docs.select(text_col), worker)
               .withColumn("best", F.col("docs") == F.max("docs").over(same_first)).checkpoint())

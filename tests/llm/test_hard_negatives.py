@@ -34,7 +34,8 @@ def mined(spark, rows, **options):
 
 
 @pytest.mark.parametrize("seed, spread", [(1, 1), (2, 3), (3, 40)])
-def test_clusters_copies_and_ties(spark, seed, spread):
+def test_clusters_copies_and_ties(spark, monkeypatch, seed, spread):
+    monkeypatch.setattr(hard_negatives, "SPARSE", 10)
     random = np.random.default_rng(seed)
     middles = random.integers(-60, 60, (6, 8))
     points = middles[random.integers(0, 6, 900)] + random.integers(-spread, spread + 1, (900, 8))
@@ -56,9 +57,9 @@ def test_odd_rows(spark):
 
 def test_tree_passes_over_far_balls():
     random = np.random.default_rng(5)
-    middles = random.normal(size=(40, 16)) * 100
-    points = np.floor(np.repeat(middles, 200, 0) + random.normal(size=(8000, 16)))
-    tree = hard_negatives.CoverTree(points, np.zeros(8000, int), np.arange(8000))
+    middles = random.normal(size=(20, 16)) * 100
+    points = np.floor(np.repeat(middles, 1000, 0) + random.normal(size=(20_000, 16)))
+    tree = hard_negatives.CoverTree(points, np.zeros(20_000, int), np.arange(20_000))
     looked = []
 
     class Counted(np.ndarray):
@@ -75,4 +76,4 @@ def test_tree_passes_over_far_balls():
     best = tree.search(points[0], (0, 0), True, [(-np.inf, np.inf)], 5)[0]
     scores = points @ points[0]
     assert [s for s, _ in best] == sorted(scores[1:].astype(int), reverse=True)[:5]
-    assert sum(looked) < 2000
+    assert sum(looked) < 4000
