@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,6 @@ LAYOUT = {
     CHANNEL_DATA_MNTHLY: (schemas.CHANNEL_MONTHLY, ["channel_name", "published_month"]),
 }
 DATED = (CHANNEL_DATA, VIDEO_DETAILS, VIDEO_DETAILS_DLY)
-REPORT_SCHEMA = "table_name string, inserted_date date, row_count bigint"
 
 
 def _path(curated_root: str, table: str) -> str:
@@ -80,6 +80,45 @@ def read_table(spark: SparkSession, curated_root: str, table: str) -> DataFrame:
     return read_curated(spark, _path(curated_root, table), schema)
 
 
+class CuratedTables(inputs.Snapshots):
+    """The curated tables as report inputs, in place of the raw ones.
+
+    Each table's newest day is its own.  Videos come without counters, which are in the
+    metrics table, and rows are distinct and typed already.
+    """
+
+    def __init__(self, spark: SparkSession, curated_root: str):
+        super().__init__(spark, curated_root)
+
+    @cached_property
+    def raw_videos(self) -> DataFrame:
+        return read_table(self.spark, self.root, VIDEO_DETAILS)
+
+    @cached_property
+    def raw_channels(self) -> DataFrame:
+        return read_table(self.spark, self.root, CHANNEL_DATA)
+
+    @property
+    def videos(self) -> DataFrame:
+        return self.raw_videos
+
+    @property
+    def channels(self) -> DataFrame:
+        return self.raw_channels
+
+    @cached_property
+    def latest_videos(self) -> DataFrame:
+        return latest_snapshot(self.raw_videos)
+
+    @cached_property
+    def latest_metrics(self) -> DataFrame:
+        return latest_snapshot(read_table(self.spark, self.root, VIDEO_DETAILS_DLY))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return read_table(self.spark, self.root, CHANNEL_DATA_MNTHLY)
+
+
 def curated_load_mark(spark: SparkSession, curated_root: str,
                       default: dt.date = DEFAULT_LOAD_MARK) -> dt.date:
     """The load mark over the three dated curated tables (one small aggregate).
@@ -130,16 +169,17 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
     """Promote raw snapshot days into the curated tables and report what they hold.
 
     Without ``days``, every raw day strictly after the load mark is promoted, and
-    nothing happens when the mark equals ``as_of`` (default: today).  With ``days``
+    nothing is written when the mark equals ``as_of`` (default: today).  With ``days``
     (a backfill), exactly those days are re-promoted whatever the mark.  Returns one
-    row per dated table and promoted day with the rows the table holds for it, and
-    one row for the monthly table with its total row count.
+    row per dated table and day (with ``days``, the promoted ones) with the rows the
+    table holds for it, and one row for the monthly table with its total row count, so
+    a rerun reports the same as the run before it.
     """
     if days is None:
         mark = curated_load_mark(spark, curated_root)
         today = date_value(as_of) if as_of is not None else F.current_date()
         if spark.range(1).select(today).first()[0] == mark:
-            return spark.createDataFrame([], REPORT_SCHEMA)
+            return held_rows(spark, curated_root)
         new_videos = newer_than(raw_videos, mark).distinct()
         new_channels = newer_than(raw_channels, mark).distinct()
     else:

@@ -87,6 +87,14 @@ class Snapshots:
     def latest_videos(self) -> DataFrame:
         return type_videos(latest_snapshot(self.raw_videos).distinct())
 
+    @property
+    def latest_metrics(self) -> DataFrame:
+        """Counters of the newest day's videos."""
+        return self.latest_videos
+
+    # The monthly table, where it is stored; reports compute it otherwise.
+    monthly: DataFrame | None = None
+
     @cached_property
     def latest_channel_rows(self) -> DataFrame:
         return latest_snapshot(self.raw_channels)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions import in_thousands, month_key, month_label, months_before
+from chanscope.functions.dates import date_value
 from chanscope.operators.aggregates import (
     channel_series as series_of,
     count_by_month,
@@ -32,7 +33,9 @@ from chanscope.operators.joins import attach_channel, attach_latest_channel, att
 from chanscope.operators.ranking import preview, top_one_per_group, top_per_group
 from chanscope.operators.snapshots import combine, latest_per_key, trailing_days
 from chanscope.operators.sketches import approx_distinct, approx_quantiles
+from chanscope.plans import curation
 from chanscope.plans.inputs import Snapshots, report_day_value
+from chanscope.session import fresh_folder
 
 AsOf = Column | str | dt.date | None
 
@@ -131,8 +134,8 @@ def most_watched(spark: SparkSession, root: str, data: Snapshots | None = None)
     and names come from the channel table's own newest day by playlist alone.
     """
     d = _data(spark, root, data)
-    latest = d.latest_videos
-    paired = attach_playlist(latest.select("video_id", "inserted_date", "views"), latest)
+    paired = attach_playlist(d.latest_metrics.select("video_id", "inserted_date", "views"),
+                             d.latest_videos)
     top = top_one_per_group(paired, "playlist_id", "views")
     named = attach_latest_channel(top, d.raw_channels.distinct())
     return named.select("channel_name", F.col("views"), "video_id")
@@ -178,7 +181,9 @@ def monthly_views(spark: SparkSession, root: str, as_of: AsOf = None,
     the curated monthly table; by default it is computed from the newest snapshot."""
     d = _data(spark, root, data)
     day = d.report_day(as_of)
-    rows = monthly if monthly is not None else channel_monthly_rows(spark, root, data=d)
+    rows = monthly if monthly is not None else d.monthly
+    if rows is None:
+        rows = channel_monthly_rows(spark, root, data=d)
     window = rows.where(F.col("published_month").between(month_key(months_before(day, 11)),
                                                          month_key(day)))
     return (window.select("channel_name", in_thousands("totalviews").alias("totalviews"),
@@ -224,18 +229,22 @@ def engagement_rate(spark: SparkSession, root: str, data: Snapshots | None = Non
                          (F.col("comments") * per_k).alias("comments_per_1k_views"))
 
 
-def report_run(spark: SparkSession, root: str, as_of: AsOf = None, out: str | None = None
-               ) -> DataFrame:
-    """All five reports in one job, as the long table of numbers their charts draw:
-    ``report``, ``series`` (the channel), ``x`` (label) and ``y`` (value).
+def report_run(spark: SparkSession, root: str, as_of: AsOf = None, out: str | None = None,
+               curated_root: str | None = None) -> DataFrame:
+    """All five reports over the curated tables in one job, as the long table of numbers
+    their charts draw: ``report``, ``series`` (the channel), ``x`` (label) and ``y`` (value).
 
-    The five reports share one input bundle, so the newest snapshot is de-duplicated
-    once and one action computes every chart.  With ``out`` (a folder that must not
-    exist yet), the table is also written there as JSON lines, one folder per
-    report, for chart code to pick up, and the written table is returned.
+    Without ``curated_root``, the raw tables are promoted into a fresh folder first.  The
+    reports share one input bundle, so what they have in common is read once.  With ``out``
+    (a folder that must not exist yet), the table is also written there as JSON lines, one
+    folder per report, for chart code to pick up, and the written table is returned.
     """
-    data = Snapshots(spark, root)
-    day = report_day_value(spark, root, as_of)
+    if curated_root is None:
+        curated_root = fresh_folder(spark, "curated")
+        curation.promote_snapshots(spark, root, curated_root)
+    data = curation.CuratedTables(spark, curated_root)
+    day = date_value(data.raw_videos.agg(F.max("inserted_date")).first()[0] if as_of is None
+                     else as_of)
 
     def long(df: DataFrame, report: str, series: Column, x: Column, y: Column) -> DataFrame:
         return df.select(F.lit(report).alias("report"), series.cast("string").alias("series"),

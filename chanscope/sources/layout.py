@@ -13,7 +13,9 @@ single task that then opens every partition's file in turn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_tasks(df: DataFrame) -> int:
@@ -27,3 +29,13 @@ def cluster_for_write(df: DataFrame, partition_by: list[str], tie_breaker: str |
     if not cols:
         return df
     return df.repartitionByRange(write_tasks(df), *cols)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a folder's first partition column, from the folder names alone."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return sorted(unquote(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}="))

@@ -86,12 +86,15 @@ def test_backfill_touches_only_given_days(spark, raw):
                   key=str) == kept
 
 
-def test_nothing_happens_when_mark_is_today(spark, raw):
+def test_rerun_on_the_same_day_writes_nothing_and_reports_the_same(spark, raw):
     videos, channels = raw
     curated = fresh_folder(spark, "promote")
-    curation.promote(spark, videos, channels, curated)
+    first = curation.promote(spark, videos, channels, curated).collect()
     mark = curation.curated_load_mark(spark, curated)
-    assert curation.promote(spark, videos, channels, curated, as_of=mark).count() == 0
+    files = set(spark.read.parquet(f"{curated}/channel_data").inputFiles())
+    again = curation.promote(spark, videos, channels, curated, as_of=mark)
+    assert first and sorted(again.collect(), key=str) == sorted(first, key=str)
+    assert set(spark.read.parquet(f"{curated}/channel_data").inputFiles()) == files
 
 
 def test_damaged_table_raises_instead_of_reloading_everything(spark, raw):
