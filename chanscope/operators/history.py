@@ -178,3 +178,31 @@ def publish_cadence(videos: DataFrame, as_of: Column | str | dt.date, months: in
         F.count(F.lit(1)).alias("publishing_days"),
         F.sum("_videos").alias("videos"),
         F.median("_gap").alias("median_gap_days"))
+
+
+def validity_ranges(rows: DataFrame, version: list[str], day: str = "inserted_date") -> DataFrame:
+    """Daily full snapshots as ranges: one row for each longest run of consecutive snapshot
+    days that have a row with the same ``version`` columns (nulls equal).
+
+    ``valid_from`` and ``valid_to`` are the run's first and last day, ``is_current`` says
+    whether it reaches the newest day.  The rows with valid_from <= day <= valid_to are exactly
+    the distinct versions of that day (``as_of_day``).  Days are numbered as the table has them,
+    so a calendar day without any snapshot ends no run.
+    """
+    number = F.row_number().over(Window.orderBy(day))
+    # One row for each snapshot day: few enough to send to every task.
+    days = rows.select(day).distinct().select(
+        day, number.alias("_number"), (F.max(day).over(Window.partitionBy()) == F.col(day))
+        .alias("_newest"))
+    place = F.row_number().over(Window.partitionBy(*version).orderBy("_number"))
+    return (rows.select(*version, day).distinct().join(F.broadcast(days), day)
+            .withColumn("_run", F.col("_number") - place)
+            .groupBy(*version, "_run")
+            .agg(F.min(day).alias("valid_from"), F.max(day).alias("valid_to"),
+                 F.max("_newest").alias("is_current")).drop("_run"))
+
+
+def as_of_day(ranges: DataFrame, day: Column | str | dt.date) -> DataFrame:
+    """The versions of one snapshot day, rebuilt from their ranges."""
+    return (ranges.where(date_value(day).between(F.col("valid_from"), F.col("valid_to")))
+            .drop("valid_from", "valid_to", "is_current"))

@@ -154,12 +154,15 @@ def write_monthly(spark: SparkSession, monthly: DataFrame, path: str,
     return read_curated(spark, path, schemas.CHANNEL_MONTHLY)
 
 
-def register_curated(spark: SparkSession, curated_root: str, database: str) -> None:
-    """Expose the curated tables in the catalog and make new partitions visible."""
+def register_curated(spark: SparkSession, curated_root: str, database: str,
+                     written: dict[str, DataFrame] | None = None) -> None:
+    """Expose the curated tables in the catalog and make new partitions visible: of the
+    tables in ``written`` those of its rows, of others all that are in the folder."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{curated_root.rstrip('/')}/_catalog'")
     for table, (schema, parts) in LAYOUT.items():
-        register_table(spark, f"{database}.{table}", _path(curated_root, table), schema, parts)
+        register_table(spark, f"{database}.{table}", _path(curated_root, table), schema, parts,
+                       written=(written or {}).get(table))
 
 
 def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
@@ -204,7 +207,8 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
     write_curated(video_daily_metrics(typed_videos), _path(curated_root, VIDEO_DETAILS_DLY), LAYOUT[VIDEO_DETAILS_DLY][1],
                   tie_breaker="video_id")
     if database:
-        register_curated(spark, curated_root, database)
+        register_curated(spark, curated_root, database, {
+            CHANNEL_DATA: new_channels, VIDEO_DETAILS: new_videos, VIDEO_DETAILS_DLY: new_videos})
 
     if days is None:
         return held_rows(spark, curated_root)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanscope import schemas
 from chanscope.operators import history as hist
+from chanscope.operators import trends
 from chanscope.operators.snapshots import on_days
 from chanscope.operators.typing import type_channels, type_videos
 from chanscope.plans import inputs
 from chanscope.session import fresh_folder
-from chanscope.streaming.state import read_state, upsert_latest
+from chanscope.streaming.state import StateTable
 
 
 def daily_view_gain(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +58,10 @@ def video_current_state(spark: SparkSession, root: str, state_path: str | None =
     """
     state_path = state_path or f"{fresh_folder(spark, 'video-state')}/state"
     typed = inputs.videos(spark, root)
+    state = StateTable(spark, state_path, schemas.VIDEO, "video_id", "inserted_date", buckets=32)
     for step in (days or [None]):
-        updates = typed if step is None else on_days(typed, step)
-        upsert_latest(spark, state_path, updates, "video_id", "inserted_date", schemas.VIDEO,
-                      buckets=32)
-    state = read_state(spark, state_path, schemas.VIDEO)
-    return state.withColumnRenamed("inserted_date", "last_seen")
+        state.upsert(typed if step is None else on_days(typed, step))
+    return state.read().withColumnRenamed("inserted_date", "last_seen")
 
 
 def channel_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +81,25 @@ def publish_cadence(spark: SparkSession, root: str, as_of: str | dt.date | None
     over the twelve months up to the report day, from the newest snapshot."""
     return hist.publish_cadence(inputs.latest_videos(spark, root),
                                 inputs.report_day(spark, root, as_of), 12)
+
+
+def video_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The daily video dimension as validity ranges, from which any day can be rebuilt."""
+    return hist.validity_ranges(inputs.raw_videos(spark, root),
+                                ["video_id", "title", "published_date", "playlist_id"])
+
+
+def trending_videos(spark: SparkSession, root: str, days: int = 7, k: int = 10) -> DataFrame:
+    """Each channel's ``k`` highest gains of views over the last ``days`` days, with all
+    videos sharing them."""
+    return trends.trending(type_videos(inputs.raw_videos(spark, root)), days, k)
+
+
+def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers, views and videos of all channels together on every calendar day."""
+    return trends.carried_totals(type_channels(inputs.raw_channels(spark, root)))
+
+
+def launch_curve(spark: SparkSession, root: str, last_age: int = 7) -> DataFrame:
+    """Views of each channel's videos on each day of their first week."""
+    return trends.launch_curve(type_videos(inputs.raw_videos(spark, root)), last_age)

@@ -76,3 +76,9 @@ def try_read_curated(spark: SparkSession, path: str, schema: StructType) -> Data
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

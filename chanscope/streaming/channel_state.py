@@ -9,7 +9,7 @@ from chanscope import schemas
 from chanscope.operators.typing import type_channels
 from chanscope.session import fresh_folder
 from chanscope.sources.tables import stream
-from chanscope.streaming.state import read_state, upsert_latest
+from chanscope.streaming.state import StateTable, read_state
 
 
 def start_channel_latest(spark: SparkSession, root: str, state_path: str, checkpoint: str,
@@ -22,9 +22,10 @@ def start_channel_latest(spark: SparkSession, root: str, state_path: str, checkp
     Progress is kept in ``checkpoint``; a replayed batch merges to the same state.
     With ``processing_time`` the query keeps polling; otherwise it catches up and stops.
     """
+    state = StateTable(spark, state_path, schemas.CHANNEL, "playlist_id", "inserted_date")
+
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert_latest(spark, state_path, type_channels(batch.distinct()), "playlist_id",
-                      "inserted_date", schemas.CHANNEL)
+        state.upsert(type_channels(batch.distinct()))
 
     writer = (stream(spark, root, "channel_snapshots", files_per_batch).writeStream
               .foreachBatch(each_batch)

@@ -6,14 +6,16 @@ import shutil
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from chanscope import schemas
 from chanscope.operators.snapshots import latest_per_key
 from chanscope.plans import history, inputs
 from chanscope.session import fresh_folder
+from chanscope.sources.catalog import register_table
 from chanscope.sources.tables import load
 from chanscope.streaming import arrivals, channel_state
-from chanscope.streaming.state import read_state, upsert_latest
+from chanscope.streaming.state import StateTable, read_state, upsert_latest
 
 D = dt.date
 
@@ -111,6 +113,58 @@ def test_upsert_keeps_ties_and_ignores_older_rows(spark):
     assert got == [1, 2]
 
 
+def test_state_survives_a_stop_before_the_new_version(spark, monkeypatch):
+    schema = schemas.CHANNEL
+    rows = lambda day, n: spark.createDataFrame(
+        [(f"n{day}", day, 1, 1, f"p{i}", D(2024, 1, day)) for i in range(n)], schema)
+    table = StateTable(spark, f"{fresh_folder(spark, 'state-test')}/state", schema,
+                       "playlist_id", "inserted_date", buckets=4)
+    table.upsert(rows(1, 40))
+    before = sorted(table.read().collect())
+    updates = rows(6, 40)
+    with monkeypatch.context() as patch:  # stops when the new version is to be written
+        patch.setattr(type(spark), "createDataFrame", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.upsert(updates)
+    assert sorted(table.read().collect()) == before
+    for day in (2, 3, 4, 5):
+        table.upsert(rows(day, 30))
+    held = {r.playlist_id: r.subscriber for r in table.read().collect()}
+    assert held == {f"p{i}": 5 if i < 30 else 1 for i in range(40)}
+    assert len(os.listdir(f"{table.path}/data")) <= 3
+
+
+def test_earliest_delivery_counts_even_without_records(spark):
+    # Events are made up for this test; the second one's first delivery is empty.
+    record = '{"eventTime": "2026-03-01T00:00:00Z", "s3": {"object": {"key": "tmp/%s", "size": 1}}}'
+    body = lambda *names: '{"Records": [%s]}' % ", ".join(record % n for n in names)
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+    events = [("a", at(2), body("late", "later")), ("b", at(1), body()), ("b", at(3), body("x")),
+              ("a", at(1), body("early")), ("a", at(1), body("early"))]
+    landing = fresh_folder(spark, "deliveries")
+    for i, event in enumerate(events):
+        (spark.createDataFrame([event], schemas.ARRIVALS).coalesce(1).write.mode("append")
+         .parquet(f"{landing}/arrivals.parquet"))
+    batch = arrivals.route_arrivals(load(spark, landing, "arrivals")).collect()
+    assert [(r.event_id, r.object_key, r.received_at.hour) for r in batch] == [("a", "tmp/early", 1)]
+    out = f"{landing}/records"
+    arrivals.stream_routed_records(spark, landing, out, files_per_batch=1)
+    assert [r.object_key for r in spark.read.parquet(out).collect()] == ["tmp/early"]
+
+
+def test_only_written_partitions_are_added_to_the_catalog(spark):
+    path = f"{fresh_folder(spark, 'partitions')}/t"
+    schema = StructType([StructField("v", IntegerType()), StructField("p", StringType())])
+    rows = lambda *values: spark.createDataFrame([(1, v) for v in values], schema)
+    rows("a'b").write.partitionBy("p").parquet(path)
+    register_table(spark, "few_partitions", path, schema, ["p"])
+    new = rows("c=d/é", None)
+    new.write.mode("append").partitionBy("p").parquet(path)
+    rows("unseen").write.mode("append").partitionBy("p").parquet(path)
+    register_table(spark, "few_partitions", path, schema, ["p"], written=new)
+    assert {r.p for r in spark.table("few_partitions").collect()} == {"a'b", "c=d/é", None}
+
+
 def test_ingest_arrivals_restart_and_late_files(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     work = fresh_folder(spark, "ingest-test")
