@@ -37,17 +37,17 @@ def encoded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.encode(text, "utf-8").alias("text"), F.col(id_col).alias("id"))
 
 
-def groups(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that end at ``ends``, each about ``GROUP`` long or
+def groups(ends: np.ndarray, size: int = GROUP) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that end at ``ends``, each about ``size`` long or
     one longer text."""
-    cuts = (np.flatnonzero(np.diff(ends // GROUP)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
     return zip([0, *cuts], [*cuts, len(ends)])
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def text_groups(texts: pa.Array, size: int = GROUP) -> Iterator[tuple[int, int]]:
     """Such ranges for a column of texts; none if it is empty."""
     sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-    return groups(np.cumsum(sizes, dtype=np.int64)) if len(sizes) else iter(())
+    return groups(np.cumsum(sizes, dtype=np.int64), size) if len(sizes) else iter(())
 
 
 def sample(rows: DataFrame, n: int, id_col: str = "doc_id") -> DataFrame:

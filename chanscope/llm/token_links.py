@@ -12,6 +12,7 @@ each distinct piece is tokenised and multiplied once for many texts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -20,9 +21,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chanscope.llm.bpe import byte_characters
 from chanscope.llm.corpus import documents, most_frequent, text_groups
@@ -31,7 +32,11 @@ from chanscope.session import checkpoint_root
 # Text up to the next space or line end that follows a visible character.
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # A worker remembers about this many distinct pieces of text at a time.
-PIECES_AT_ONCE = 300_000
+PIECES_AT_ONCE = 500_000
+# Texts are aligned in groups of about so many bytes.
+GROUP = 1_000_000
+# How the byte-level vocabulary splits text into words before merging.
+WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # New pieces are tokenised so many at once, end to end.
 TOGETHER = 100
 # Counts of so many id pairs, the most frequent ones, are sent to all workers.
@@ -99,14 +104,18 @@ class Aligner:
     """Two tokenizers, and what is known of the pieces of text met so far."""
 
     def __init__(self, byte_level: str, sentence_piece: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.a.no_padding()
-        self.a.no_truncation()
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=sentence_piece)
+        definition = json.loads(byte_level)
+        special = {t["content"] for t in definition["added_tokens"]}
         to_byte = byte_characters()
-        self.a_bytes = [bytes(to_byte.get(c, 0) for c in self.a.id_to_token(i) or "")
-                        for i in range(self.a.get_vocab_size())]
+        ids = {bytes(to_byte[c] for c in token): i
+               for token, i in definition["model"]["vocab"].items() if token not in special}
+        # Merged tokens are numbered in the order of the merges, so the ids serve as ranks.
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ids,
+                                   special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=sentence_piece)
+        self.a_bytes = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.a_bytes[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i)
                         else name.replace(BLANK, " ").encode() for i, name in enumerate(names)]
@@ -131,7 +140,7 @@ class Aligner:
     def tokenise(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """Both tokenizers' ids of texts that begin with a space or a line end, and whether
         both give the text back."""
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        a = [self.a.encode_ordinary(t) for t in texts]
         # The second tokenizer puts a space before a text by itself.
         b = self.b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
         b = [(ids or [self.b.piece_to_id(BLANK)]) if t[0] == " " else ids[1:]
@@ -201,8 +210,9 @@ class Aligner:
         start = len(self.known)
         self.known.update(zip([*pieces, *broken], range(start, start + n)))
 
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
-        """For each text the ``MEASURES``, its groups, and how often it links each id pair.
+    def pair_links(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, Rows]:
+        """The text and number of each known piece in ``texts``, and how often each text links
+        each id pair.
 
         The last is a matrix of texts by pairs; pair ``(a, b)`` is column a times the size
         of the second vocabulary plus b."""
@@ -218,14 +228,19 @@ class Aligner:
         broken = np.bincount(text, ~self.whole[pieces], len(split)) > 0
         keep = ~broken[text]
         text, pieces = text[keep], pieces[keep]
-        measures = np.stack([np.bincount(text, self.measures[pieces, i], len(split))
-                             for i in range(len(MEASURES))], 1).astype(np.int64)
-        ends = np.cumsum(np.bincount(text, minlength=len(split))).tolist()
-        found = [self.texts[i] for i in pieces.tolist()]
-        written = ["".join(found[i:j])[:-1] for i, j in zip([0, *ends], ends)]
         links = summed(text, pieces, np.ones(len(text), np.int64), len(split),
                        max(len(self.known), 1)).product(self.links, self.width)
-        return measures, written, links
+        return text, pieces, links
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
+        """For each text the ``MEASURES``, its groups as text, and its ``pair_links``."""
+        text, pieces, links = self.pair_links(texts)
+        found = self.measures[pieces]
+        measures = np.stack([np.bincount(text, column, len(texts)) for column in found.T], 1)
+        ends = np.cumsum(np.bincount(text, minlength=len(texts))).tolist()
+        parts = [self.texts[i] for i in pieces.tolist()]
+        written = ["".join(parts[i:j])[:-1] for i, j in zip([0, *ends], ends)]
+        return measures.astype(np.int64), written, links
 
 
 class Worker:
@@ -236,24 +251,25 @@ class Worker:
         with open(byte_level, encoding="utf-8") as a, open(sentence_piece, "rb") as b:
             self.state = spark.sparkContext.broadcast({"files": (a.read(), b.read())})
 
-    def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Parts of the batches, texts in the last column, with what ``align`` finds."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def parts(self, batches: Iterator[pa.RecordBatch]
+              ) -> Iterator[tuple[Aligner, pa.RecordBatch, list[str | None]]]:
+        """The aligner, with parts of the batches and their texts from the last column."""
         held = self.state.value
         if "aligner" not in held:
             held["aligner"] = Aligner(*held["files"])
         aligner = held["aligner"]
         for batch in batches:
-            for first, last in text_groups(batch.column(batch.num_columns - 1)):
+            for first, last in text_groups(batch.column(batch.num_columns - 1), GROUP):
                 part = batch.slice(first, last - first)
-                yield part, aligner.align(part.column(part.num_columns - 1).to_pylist())
+                yield aligner, part, part.column(part.num_columns - 1).to_pylist()
 
 
 def pair_counts(texts: DataFrame, worker: Worker) -> DataFrame:
     """``pair, docs``: in how many of the ``texts`` (one column) a pair of ids is linked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.int64),) * 2
-        for _, (_, _, links) in worker.aligned(batches):
+        for aligner, _, found in worker.parts(batches):
+            links = aligner.pair_links(found)[2]
             zero = np.zeros(len(held[0]) + len(links.columns), np.int64)
             merged = summed(zero, np.concatenate([held[0], links.columns]), np.concatenate(
                 [held[1], np.ones(len(links.columns), np.int64)]), 1, 1 << 62)
@@ -296,7 +312,8 @@ def align(docs: DataFrame, byte_level: str, sentence_piece: str, text_col: str =
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n_docs, best = held.value
-        for part, (measures, written, links) in worker.aligned(batches):
+        for aligner, part, texts in worker.parts(batches):
+            measures, written, links = aligner.align(texts)
             at = np.minimum(np.searchsorted(pairs, links.columns), max(len(pairs) - 1, 0))
             hit = pairs[at] == links.columns if len(pairs) else np.zeros(len(at), bool)
             row, at, times = links.numbers(), at[hit], links.values[hit]
