@@ -23,12 +23,22 @@ import argparse
 import inspect
 import sys
 
-from chanscope.plans import collection, curation, employees, history, quality, reports, staging
+from chanscope.plans import (
+    collection,
+    curation,
+    employees,
+    history,
+    quality,
+    refresh,
+    reports,
+    staging,
+)
 from chanscope.session import build_session
 from chanscope.sources.tables import register_tables
 from chanscope.streaming import arrivals, channel_state, raw_folder
 
-MODULES = (reports, staging, curation, collection, history, quality, employees)
+MODULES = (reports, staging, curation, collection, refresh, history, quality,
+           employees)
 
 
 def jobs() -> dict:
