@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from chanscope.sources.tables import load
 # The model is fitted on at most this many labelled documents, chosen by a hash.
 SAMPLE = 2000
 PIECE = 256
+# Texts are scored together in groups of about so many bytes: step by step through all of a
+# group at once, so larger groups take fewer steps.
+GROUP = 4_000_000
+WORDS_AT_ONCE = 300_000
 EDGE = re.compile(r"^\W+|\W+$")
 
 
@@ -46,9 +51,10 @@ class Chain:
         step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         self.place = self.begin[step] + row
 
-    def marginals(self, scores: np.ndarray, moves: np.ndarray
+    def marginals(self, scores: np.ndarray, moves: np.ndarray, counted: bool = True
                   ) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of the toxic tag per word, and expected counts of the four moves.
+        """Probability of the toxic tag per word, and expected counts of the four moves (zero
+        unless ``counted``; only fitting needs them).
 
         ``scores`` are log-potentials of the toxic tag, ``moves[i, j]`` those of tag j
         after tag i."""
@@ -77,7 +83,7 @@ class Chain:
         both = ahead * back
         tagged = both / (both + (1 - ahead) * (1 - back))
         counts = np.zeros((2, 2))
-        for before, after in zip(slices, slices[1:]):
+        for before, after in zip(slices, slices[1:]) if counted else ():
             p, b = ahead[before][:after.stop - after.start], back[after]
             joint = np.stack([(1 - p) * m[0, 0] * (1 - b), (1 - p) * m[0, 1] * toxic[after] * b,
                               p * m[1, 0] * (1 - b), p * m[1, 1] * toxic[after] * b])
@@ -144,6 +150,7 @@ class Tagger:
             moves += 0.5 * move_slope / np.sqrt(move_speed)
         self.weights = {f: float(w) for f, w in zip(known, weights) if abs(w) > 1e-3}
         self.bias, self.moves = float(bias), moves
+        self.known: dict[str, float] = {}  # scores of words met before
 
         if not labels.any():  # nothing to tell apart
             self.line = np.array([-5.0, 0.0])
@@ -165,11 +172,14 @@ class Tagger:
         """Probability of being toxic for each word of each text."""
         split = [t.split() for t in texts]
         weight = self.weights.get
-        score = {w: self.bias + sum(weight(f, 0.0) for f in forms(w))
-                 for w in {w for ws in split for w in ws}}
+        if len(self.known) > WORDS_AT_ONCE:
+            self.known.clear()
+        score = self.known
+        score.update({w: self.bias + sum([weight(f, 0.0) for f in forms(w)])
+                      for w in set(chain.from_iterable(split)).difference(score)})
         lengths = np.array([len(ws) for ws in split], np.int64)
-        scores = np.array([score[w] for ws in split for w in ws], float)
-        tagged, _ = Chain(lengths).marginals(scores, self.moves)
+        scores = np.fromiter(map(score.__getitem__, chain.from_iterable(split)), float)
+        tagged, _ = Chain(lengths).marginals(scores, self.moves, counted=False)
         return np.split(tagged, np.cumsum(lengths)[:-1]) if texts else []
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, list[list[dict]]]:
@@ -209,7 +219,7 @@ def score(docs: DataFrame, tagger: Tagger, text_col: str = "text", to: str = "to
     def toxicity(texts: pa.Array) -> pa.Array:
         scores: list[float] = []
         spans: list[list[dict]] = []
-        for first, last in text_groups(texts):
+        for first, last in text_groups(texts, GROUP):
             part = tagger.score([t or "" for t in texts.slice(first, last - first).to_pylist()])
             scores += part[0].tolist()
             spans += part[1]
