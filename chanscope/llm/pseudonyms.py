@@ -55,6 +55,10 @@ HINT = r"@|[0-9][0-9 ().-]{5,}[0-9]"
 CARD = (r"^(4[0-9]{12}([0-9]{3}){0,2}|5[1-5][0-9]{14}|2[2-7][0-9]{14}|3[47][0-9]{13}"
         r"|3[068][0-9]{12}|35[0-9]{14}|6[0245][0-9]{14})$")
 
+# National ids: the area is 001 to 899 but not 666, the group 01 to 99, the serial 0001 to 9999.
+INVALID_ID = "^(000|666|9)|-00-|-0000$"
+ID_BASES = (898, 99, 9999)
+
 # The 73,049 days of 1900 to 2099 are 17 x 4297, the two digits of a day number.
 FIRST_DAY, DAY_BASES = "1900-01-01", (17, 4297)
 
@@ -118,7 +122,7 @@ def _moved_between(value: Column, source: int, to: int) -> Column:
     return F.when(into < run.bitwiseAND(low), F.shiftright(run, 21).bitwiseAND(low) + into)
 
 
-def permute_characters(value: Column, key: str, keep_first: int = 0,
+def permute_characters(value: Column, key: str, keep_first: int | Column = 0,
                        beyond_ascii: bool = False) -> Column:
     """Permutes ASCII letters and digits within their kind and, ``beyond_ascii``, others
     within groups of ``GROUP`` neighbours of one category, so a script mostly stays.
@@ -186,7 +190,14 @@ def _date(v: Column, key: str) -> Column:
 
 
 def _national_id(v: Column, key: str) -> Column:
-    return F.when(~v.rlike("^(000|666|9)|-00-|-0000$"), permute_characters(v, key))
+    # The valid values of each part are numbered from 0, so the permutation stays among them.
+    area, group, serial = (p.cast("long") for p in (
+        F.substring(v, 1, 3), F.substring(v, 5, 2), F.substring(v, 8, 4)))
+    moved = permute(F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1),
+                    _longs(F.array(*[F.lit(b) for b in ID_BASES])), key)
+    return F.when(~v.rlike(INVALID_ID), F.format_string(
+        "%03d-%02d-%04d", moved[0] + F.when(moved[0] >= 665, 2).otherwise(1), moved[1] + 1,
+        moved[2] + 1))
 
 
 def _phone(v: Column, key: str) -> Column:
@@ -210,8 +221,9 @@ def card_pattern(text: Column) -> Column:
 
 
 def _card(v: Column, key: str) -> Column:
-    # The issuer digit stays, the check digit is worked out anew.
-    body = permute_characters(F.substring(v, F.lit(1), F.length(v) - 1), key, keep_first=1)
+    # The two digits that tell the issuer stay, the check digit is worked out anew.
+    issuer = F.when(v.rlike("^[0-9]{2}"), 2).otherwise(3)
+    body = permute_characters(F.substring(v, F.lit(1), F.length(v) - 1), key, keep_first=issuer)
     check = F.pmod(-luhn_sum(F.regexp_replace(body, "[ -]", ""), 0), F.lit(10))
     return F.when(valid_card(v), F.concat(body, check.cast("string")))
 
