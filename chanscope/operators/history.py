@@ -73,19 +73,18 @@ def vanished_videos(videos: DataFrame) -> DataFrame:
 
 def title_changes(videos: DataFrame) -> DataFrame:
     """Title edits between a video's consecutive days with rows: each title gone since
-    the previous day paired with each title new on this day."""
-    titles = videos.select("video_id", "inserted_date", "title").distinct()
-    days = _previous_day(titles.select("video_id", "inserted_date").distinct(), ["video_id"])
-    days = days.where(F.col("prev_date").isNotNull())
-    prev_titles = titles.select("video_id", F.col("inserted_date").alias("prev_date"), "title")
-    current = titles.join(days, ["video_id", "inserted_date"], "inner")
-    new = current.join(prev_titles, ["video_id", "prev_date", "title"], "left_anti") \
-        .select("video_id", "inserted_date", "prev_date", F.col("title").alias("new_title"))
-    old = (days.join(prev_titles, ["video_id", "prev_date"], "inner")
-           .join(titles, ["video_id", "inserted_date", "title"], "left_anti")
-           .select("video_id", "inserted_date", F.col("title").alias("old_title")))
-    return new.join(old, ["video_id", "inserted_date"], "inner") \
-        .select("video_id", "inserted_date", "prev_date", "old_title", "new_title")
+    the previous day paired with each title new on this day.
+
+    A video has one title a day, or a few, so they travel as a set and one shuffle by
+    video is enough."""
+    w = Window.partitionBy("video_id").orderBy("inserted_date")
+    days = (videos.groupBy("video_id", "inserted_date")
+            .agg(F.collect_set("title").alias("_now"))
+            .withColumns({"prev_date": F.lag("inserted_date").over(w),
+                          "_before": F.lag("_now").over(w)}))
+    return (days.withColumn("old_title", F.explode(F.array_except("_before", "_now")))
+            .withColumn("new_title", F.explode(F.array_except("_now", "_before")))
+            .select("video_id", "inserted_date", "prev_date", "old_title", "new_title"))
 
 
 def renamed_channels(channels: DataFrame) -> DataFrame:

@@ -6,22 +6,23 @@ day's value stands for a day without one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanscope.operators.ranking import group_median, top_per_group
+from chanscope.functions import month_key
+from chanscope.operators.ranking import group_median, place_overall, top_per_group
 from chanscope.operators.snapshots import newest_day
 
 COUNTERS = {"subscriber": "subscribers", "views": "views", "videos": "videos"}
 
 
-def trending(videos: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
-    """``playlist_id, video_id, views, gain, rank``: the videos of the newest day whose views
-    grew most since ``days`` days before it, up to the ``k``-th highest gain of each playlist.
+def view_gains(videos: DataFrame, days: int = 7) -> DataFrame:
+    """``playlist_id, video_id, published, views, gain`` for each playlist and video of the
+    newest day: its views and how many it has gained since ``days`` days before.
 
     A video counts from its latest day on or before the base day, so a gap in its snapshots
     does no harm.  One published since then counts from zero; one that is older but was never
-    seen before has no known gain.  One pass groups all rows by video.
+    seen before has no known gain (null).  One pass groups all rows by video.
     """
     newest = newest_day(videos)
     base_day = F.date_sub(newest, days)
@@ -34,13 +35,63 @@ def trending(videos: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
         F.collect_set(F.when(now, F.struct("playlist_id"))).alias("playlists"))
     before = F.when(F.col("base").isNotNull(), F.col("base.views")).when(
         F.col("published") > base_day, F.lit(0))
-    gains = (each.withColumn("gain", F.col("views") - before).where("gain > 0")
-             .select(F.explode("playlists").alias("p"), "video_id", "views", "gain")
-             .select("p.playlist_id", "video_id", "views", "gain"))
+    return (each.withColumn("gain", F.col("views") - before)
+            .select(F.explode("playlists").alias("p"), "video_id", "published", "views", "gain")
+            .select("p.playlist_id", "video_id", "published", "views", "gain"))
+
+
+def trending(videos: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+    """``playlist_id, video_id, views, gain, rank``: the videos of the newest day whose views
+    grew most since ``days`` days before it, up to the ``k``-th highest gain of each playlist."""
+    gains = view_gains(videos, days).where("gain > 0").drop("published")
     return top_per_group(gains, "playlist_id", "gain", k).select(
         "playlist_id", "video_id", "views", "gain", F.col("rank").cast("int").alias("rank"))
 
 
+def catalogue_gain(videos: DataFrame, days: int = 7) -> DataFrame:
+    """``playlist_id, published_month, videos, view_gain``: the views that each playlist gained
+    in the last ``days`` days, by the month in which the watched videos were published.
+
+    Gains can be negative; videos without a known gain are left out."""
+    return (view_gains(videos, days).where("gain is not null")
+            .groupBy("playlist_id", month_key("published").alias("published_month"))
+            .agg(F.count(F.lit(1)).alias("videos"), F.sum("gain").alias("view_gain")))
+
+
+def weekly_digest(channels: DataFrame, videos: DataFrame, days: int = 7) -> DataFrame:
+    """One row per channel: its newest name and subscribers, the subscribers and views gained
+    in the ``days`` days up to the newest channel day, videos published in them, and its place
+    among all channels by views gained.
+
+    A counter missing on a day stands at its last known value.  Gains are null for a channel
+    without a value at the start of the period, which then has no place.
+    """
+    newest = newest_day(channels)
+    start = F.date_sub(newest, days)
+    daily = channels.groupBy("playlist_id", "inserted_date").agg(
+        F.min("channel_name").alias("channel_name"),
+        *[F.max(c).alias(c) for c in ("subscriber", "views")])
+
+    def latest(counter: str, until: Column | None = None) -> Column:
+        known = F.col(counter).isNotNull()
+        known = known if until is None else known & (F.col("inserted_date") <= until)
+        return F.max_by(F.when(known, F.col(counter)), F.when(known, F.col("inserted_date")))
+
+    each = daily.groupBy("playlist_id").agg(
+        F.max_by("channel_name", "inserted_date").alias("channel_name"),
+        latest("subscriber").alias("subscribers"), latest("views").alias("_views"),
+        latest("subscriber", start).alias("_subscribers"), latest("views", start).alias("_base"))
+    uploads = (videos.where((F.col("published_date") > start) & (F.col("published_date") <= newest))
+               .select("playlist_id", "video_id").distinct()
+               .groupBy("playlist_id").agg(F.count("video_id").alias("uploads")))
+    digest = each.join(uploads, "playlist_id", "left").select(
+        "playlist_id", "channel_name", "subscribers",
+        (F.col("subscribers") - F.col("_subscribers")).alias("subscriber_gain"),
+        (F.col("_views") - F.col("_base")).alias("view_gain"),
+        F.coalesce("uploads", F.lit(0)).alias("uploads"))
+    return place_overall(digest, "view_gain")
+
+
 def carried_totals(channels: DataFrame) -> DataFrame:
     """Sums of the channel counters on every calendar day, each channel counting with its last
     known value: ``day``, the sums, ``channels`` seen so far and how many of them were

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanscope import schemas
 from chanscope.operators import history as hist
-from chanscope.operators import trends
+from chanscope.operators import trends, uploads
 from chanscope.operators.snapshots import on_days
 from chanscope.operators.typing import type_channels, type_videos
 from chanscope.plans import inputs
@@ -103,3 +103,25 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def launch_curve(spark: SparkSession, root: str, last_age: int = 7) -> DataFrame:
     """Views of each channel's videos on each day of their first week."""
     return trends.launch_curve(type_videos(inputs.raw_videos(spark, root)), last_age)
+
+
+def catalogue_gain(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Views each channel gained in the last ``days`` days, by the month in which the watched
+    videos were published: whether new uploads or old ones carry it."""
+    return trends.catalogue_gain(type_videos(inputs.raw_videos(spark, root)), days)
+
+
+def weekly_digest(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Each channel's last week: subscribers and views gained, uploads, and its place."""
+    return trends.weekly_digest(type_channels(inputs.raw_channels(spark, root)),
+                                inputs.raw_videos(spark, root), days)
+
+
+def title_words(spark: SparkSession, root: str) -> DataFrame:
+    """Which words in a channel's titles go with more or fewer views than usual."""
+    return uploads.title_words(type_videos(inputs.raw_videos(spark, root)))
+
+
+def first_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Views to expect for new uploads a week after publication, from their first day."""
+    return uploads.first_week_forecast(type_videos(inputs.raw_videos(spark, root)))

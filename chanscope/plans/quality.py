@@ -12,6 +12,8 @@ from chanscope.operators.typing import type_channels
 from chanscope.plans import inputs
 from chanscope.session import fresh_folder
 from chanscope.sources.curated import read_curated, write_curated
+from chanscope.sources.tables import load
+from chanscope.streaming.arrivals import route_arrivals
 
 
 def invalid_video_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -25,7 +27,7 @@ def invalid_video_rows(spark: SparkSession, root: str, out: str | None = None) -
     out = out or fresh_folder(spark, "invalid-video-rows")
     checked = q.with_reasons(inputs.raw_videos(spark, root)).withColumn(
         "status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
-    write_curated(checked, out, ["status"], replace_all=True, tie_breaker="inserted_date")
+    write_curated(checked, out, ["status"], replace_all=True, tie_breaker="video_id")
     schema = StructType(schemas.RAW_VIDEO.fields
                         + [StructField("reasons", ArrayType(StringType()), True),
                            StructField("status", StringType(), True)])
@@ -53,3 +55,15 @@ def video_count_gap(spark: SparkSession, root: str) -> DataFrame:
     """Reported against listed video counts per channel and day."""
     return q.video_count_gap(type_channels(inputs.raw_channels(spark, root)),
                              inputs.raw_videos(spark, root))
+
+
+def recover_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Raw video rows that lost their playlist folder, given back the playlist that the
+    video's other rows agree on, among all other rows."""
+    return q.recover_playlists(inputs.raw_videos(spark, root))
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Partitions announced without rows, or with rows that no file announced."""
+    return q.landing_audit(route_arrivals(load(spark, root, "arrivals")),
+                           inputs.raw_videos(spark, root), inputs.raw_channels(spark, root))
