@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chanscope.llm.bpe import byte_characters
 from chanscope.llm.corpus import documents, most_frequent, text_groups
-from chanscope.session import checkpoint_root
+from chanscope.session import fresh_folder
 
 # Text up to the next space or line end that follows a visible character.
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
@@ -41,8 +41,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 TOGETHER = 100
 # Counts of so many id pairs, the most frequent ones, are sent to all workers.
 FREQUENT = 1_000_000
-# Partial counts leave a task when it holds so many.
-PARTIAL = 2_000_000
+LINKS = "links array<struct<pair:bigint,times:bigint>>"
 
 # The sign that stands for a space in the second vocabulary.
 BLANK = "\u2581"
@@ -210,9 +209,9 @@ class Aligner:
         start = len(self.known)
         self.known.update(zip([*pieces, *broken], range(start, start + n)))
 
-    def pair_links(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, Rows]:
-        """The text and number of each known piece in ``texts``, and how often each text links
-        each id pair.
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
+        """For each text the ``MEASURES``, its groups as text, and how often it links each id
+        pair.
 
         The last is a matrix of texts by pairs; pair ``(a, b)`` is column a times the size
         of the second vocabulary plus b."""
@@ -230,11 +229,6 @@ class Aligner:
         text, pieces = text[keep], pieces[keep]
         links = summed(text, pieces, np.ones(len(text), np.int64), len(split),
                        max(len(self.known), 1)).product(self.links, self.width)
-        return text, pieces, links
-
-    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
-        """For each text the ``MEASURES``, its groups as text, and its ``pair_links``."""
-        text, pieces, links = self.pair_links(texts)
         found = self.measures[pieces]
         measures = np.stack([np.bincount(text, column, len(texts)) for column in found.T], 1)
         ends = np.cumsum(np.bincount(text, minlength=len(texts))).tolist()
@@ -264,23 +258,29 @@ class Worker:
                 yield aligner, part, part.column(part.num_columns - 1).to_pylist()
 
 
-def pair_counts(texts: DataFrame, worker: Worker) -> DataFrame:
-    """``pair, docs``: in how many of the ``texts`` (one column) a pair of ids is linked."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = (np.zeros(0, np.int64),) * 2
-        for aligner, _, found in worker.parts(batches):
-            links = aligner.pair_links(found)[2]
-            zero = np.zeros(len(held[0]) + len(links.columns), np.int64)
-            merged = summed(zero, np.concatenate([held[0], links.columns]), np.concatenate(
-                [held[1], np.ones(len(links.columns), np.int64)]), 1, 1 << 62)
-            held = merged.columns, merged.values
-            if len(held[0]) > PARTIAL:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["pair", "docs"])
-                held = (np.zeros(0, np.int64),) * 2
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["pair", "docs"])
+def token_table(docs: DataFrame, worker: Worker, text_col: str, id_col: str) -> DataFrame:
+    """One row per row of ``docs``: its ``id_col``, a number ``row``, the ``MEASURES``, the
+    ``groups``, and in ``links`` how often its text links each pair of ids.
 
-    return (texts.mapInArrow(count, "pair bigint, docs bigint")
-            .groupBy("pair").agg(F.sum("docs").alias("docs")))
+    Tokenising costs far more than anything after it, so the result is written to the shared
+    folder once and read again, about as large as the texts themselves."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for aligner, part, texts in worker.parts(batches):
+            measures, written, links = aligner.align(texts)
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(links.columns), pa.array(links.values)], ["pair", "times"])
+            offsets = pa.array(np.cumsum([0, *links.sizes]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *map(pa.array, measures.T), pa.array(written, pa.string()),
+                 pa.ListArray.from_arrays(offsets, pairs)], [id_col, *MEASURES, "groups", "links"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    path = fresh_folder(docs.sparkSession, "token-links")
+    (docs.select(id_col, text_col).mapInArrow(measure, ", ".join([
+        f"`{id_col}` {id_type}", *(f"{m} bigint" for m in MEASURES), "groups string", LINKS]))
+     .withColumn("row", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(path))
+    return docs.sparkSession.read.parquet(path)
 
 
 def align(docs: DataFrame, byte_level: str, sentence_piece: str, text_col: str = "text",
@@ -300,48 +300,43 @@ def align(docs: DataFrame, byte_level: str, sentence_piece: str, text_col: str =
     miss; the links that do are joined with the other counts.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     worker = Worker(spark, byte_level, sentence_piece)
     n_b = sentencepiece.SentencePieceProcessor(model_proto=worker.state.value["files"][1]).get_piece_size()
+    found = token_table(docs, worker, text_col, id_col)
     same_first = Window.partitionBy(F.expr(f"pair div {n_b}"))
-    counts = (pair_counts(docs.select(text_col), worker)
+    counts = (found.select(F.explode("links.pair").alias("pair"))
+              .groupBy("pair").agg(F.count(F.lit(1)).alias("docs"))
               .withColumn("best", F.col("docs") == F.max("docs").over(same_first)).checkpoint())
     top = most_frequent(counts, "docs", frequent).toArrow().sort_by("pair")
     held = spark.sparkContext.broadcast(
         [top[c].to_numpy() for c in ("pair", "docs", "best")])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(f"n_best bigint, count_sum bigint, {LINKS.replace('links', 'rare')}")
+    def sums(links: pa.Array) -> pa.Array:
         pairs, n_docs, best = held.value
-        for aligner, part, texts in worker.parts(batches):
-            measures, written, links = aligner.align(texts)
-            at = np.minimum(np.searchsorted(pairs, links.columns), max(len(pairs) - 1, 0))
-            hit = pairs[at] == links.columns if len(pairs) else np.zeros(len(at), bool)
-            row, at, times = links.numbers(), at[hit], links.values[hit]
-            sums = [np.bincount(row[hit], times * of[at], part.num_rows).astype(np.int64)
-                    for of in (best, n_docs)]
-            missed = np.bincount(row[~hit], minlength=part.num_rows)
-            rare = pa.StructArray.from_arrays(
-                [pa.array(links.columns[~hit]), pa.array(links.values[~hit])], ["pair", "times"])
-            offsets = pa.array(np.cumsum([0, *missed]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *map(pa.array, measures.T), pa.array(written, pa.string()),
-                 *map(pa.array, sums), pa.ListArray.from_arrays(offsets, rare)],
-                [id_col, *MEASURES, "groups", "n_best", "count_sum", "rare"])
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(id_col, text_col).mapInArrow(measure, ", ".join([
-        f"`{id_col}` {id_type}", *(f"{m} bigint" for m in MEASURES), "groups string",
-        "n_best bigint", "count_sum bigint", "rare array<struct<pair:bigint,times:bigint>>"]))
+        flat = links.flatten()
+        pair, times = (flat.field(c).to_numpy() for c in ("pair", "times"))
+        row = np.repeat(np.arange(len(links)), pa.compute.list_value_length(links).to_numpy())
+        at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+        hit = pairs[at] == pair if len(pairs) else np.zeros(len(at), bool)
+        totals = [np.bincount(row[hit], times[hit] * of[at[hit]], len(links)).astype(np.int64)
+                  for of in (best, n_docs)]
+        missed = np.bincount(row[~hit], minlength=len(links))
+        rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *missed]), pa.int32()),
+                                        flat.filter(pa.array(~hit)))
+        return pa.StructArray.from_arrays([*map(pa.array, totals), rare],
+                                          ["n_best", "count_sum", "rare"])
+
+    found = found.withColumn("sums", sums("links"))
+    columns = [id_col, *MEASURES, "groups"]
     if counts.count() <= frequent:
-        return found.drop("rare")
-    found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rest = (found.select("row", F.inline("rare")).join(counts, "pair").groupBy("row").agg(
+        return found.select(*columns, "sums.n_best", "sums.count_sum")
+    rest = (found.select("row", F.inline("sums.rare")).join(counts, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
         F.sum(F.col("times") * F.col("docs")).alias("more_count")))
     return found.join(rest, "row", "left").select(
-        id_col, *MEASURES, "groups",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more_count", F.lit(0))).alias("count_sum"))
+        *columns, (F.col("sums.n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+        (F.col("sums.count_sum") + F.coalesce("more_count", F.lit(0))).alias("count_sum"))
 
 
 def document_token_links(spark: SparkSession, root: str, byte_level: str | None = None,
