@@ -32,7 +32,7 @@ from chanscope.session import fresh_folder
 # Text up to the next space or line end that follows a visible character.
 PIECES = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 # A worker remembers about this many distinct pieces of text at a time.
-PIECES_AT_ONCE = 500_000
+PIECES_AT_ONCE = 250_000
 # Texts are aligned in groups of about so many bytes.
 GROUP = 1_000_000
 # How the byte-level vocabulary splits text into words before merging.
