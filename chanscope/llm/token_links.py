@@ -239,7 +239,7 @@ class Aligner:
 
 class Worker:
     """An aligner as tasks see it: the vocabulary files travel once, and each Python process
-    keeps what it knows."""
+    keeps its tokenizers."""
 
     def __init__(self, spark: SparkSession, byte_level: str, sentence_piece: str):
         with open(byte_level, encoding="utf-8") as a, open(sentence_piece, "rb") as b:
@@ -256,6 +256,7 @@ class Worker:
             for first, last in text_groups(batch.column(batch.num_columns - 1), GROUP):
                 part = batch.slice(first, last - first)
                 yield aligner, part, part.column(part.num_columns - 1).to_pylist()
+        aligner.forget()  # the process lives on, and later steps need the memory
 
 
 def token_table(docs: DataFrame, worker: Worker, text_col: str, id_col: str) -> DataFrame:
