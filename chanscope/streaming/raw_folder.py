@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chanscope import schemas
+from chanscope.operators.snapshots import distinct_videos
 from chanscope.operators.typing import type_videos
 from chanscope.session import fresh_folder
 from chanscope.sources.curated import path_exists, read_curated, write_curated
@@ -37,8 +38,8 @@ def reload_partitions(spark: SparkSession, raw_root: str, touched: DataFrame,
         pair = pair & (F.col("playlist_id").isNull() if row.playlist_id is None
                        else F.col("playlist_id") == F.lit(row.playlist_id))
         wanted = wanted | pair
-    content = type_videos(read_raw(spark, raw_root, "video", typed=False).where(wanted)
-                          .distinct())
+    content = type_videos(distinct_videos(
+        read_raw(spark, raw_root, "video", typed=False).where(wanted)))
     write_curated(content, table_path, VIDEO_PARTITIONS, tie_breaker="video_id")
 
 
