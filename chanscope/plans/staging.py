@@ -38,7 +38,7 @@ def type_video_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def video_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The descriptive columns of each distinct video row: the curated dimension."""
-    return dimension_of(inputs.raw_videos(spark, root).distinct())
+    return dimension_of(snap.distinct_videos(inputs.raw_videos(spark, root)))
 
 
 def video_daily_metrics(spark: SparkSession, root: str) -> DataFrame:

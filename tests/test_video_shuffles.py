@@ -23,6 +23,7 @@ def grouped_while_reading(df) -> bool:
 
 @pytest.mark.parametrize("job", [
     staging.video_daily_metrics,
+    staging.video_dimension,
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     assert not grouped_while_reading(job(spark, os.path.join(data_root, "sf0.001")))
