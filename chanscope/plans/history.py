@@ -57,7 +57,8 @@ def video_current_state(spark: SparkSession, root: str, state_path: str | None =
     them one by one in date order.
     """
     state_path = state_path or f"{fresh_folder(spark, 'video-state')}/state"
-    typed = inputs.videos(spark, root)
+    # The merge drops repeated rows itself.
+    typed = type_videos(inputs.raw_videos(spark, root))
     state = StateTable(spark, state_path, schemas.VIDEO, "video_id", "inserted_date", buckets=32)
     for step in (days or [None]):
         state.upsert(typed if step is None else on_days(typed, step))

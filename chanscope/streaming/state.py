@@ -61,7 +61,7 @@ class StateTable:
     def merge(self, rows: DataFrame) -> DataFrame:
         order = F.col(self.order).desc() if self.newest else F.col(self.order).asc_nulls_last()
         first = F.dense_rank().over(Window.partitionBy(self.key).orderBy(order))
-        return rows.distinct().withColumn("_rank", first).where("_rank = 1").drop("_rank")
+        return rows.repartition(self.key).distinct().withColumn("_rank", first).where("_rank = 1").drop("_rank")
 
     def upsert(self, updates: DataFrame) -> list[int]:
         """Merge ``updates`` into the table; returns the buckets that hold their keys."""

@@ -5,7 +5,9 @@ import os
 
 import pytest
 
-from chanscope.plans import staging
+from chanscope import schemas
+from chanscope.plans import inputs, staging
+from chanscope.streaming.state import StateTable
 
 
 def grouped_while_reading(df) -> bool:
@@ -27,3 +29,9 @@ def grouped_while_reading(df) -> bool:
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     assert not grouped_while_reading(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_updates_are_dealt_out_before_they_are_merged(spark, data_root):
+    rows = inputs.raw_videos(spark, os.path.join(data_root, "sf0.001"))
+    state = StateTable(spark, "unused", schemas.VIDEO, "video_id", "inserted_date")
+    assert not grouped_while_reading(state.merge(rows))
