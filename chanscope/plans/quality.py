@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from chanscope import schemas
 from chanscope.operators import quality as q
+from chanscope.operators.snapshots import by_video
 from chanscope.operators.typing import type_channels
 from chanscope.plans import inputs
 from chanscope.session import fresh_folder
@@ -37,7 +38,7 @@ def invalid_video_rows(spark: SparkSession, root: str, out: str | None = None) -
 
 def repeated_video_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw video rows landed more than once, with their number of copies."""
-    return q.repeated_rows(inputs.raw_videos(spark, root))
+    return q.repeated_rows(by_video(inputs.raw_videos(spark, root)))
 
 
 def counter_form_profile(spark: SparkSession, root: str) -> DataFrame:
