@@ -6,7 +6,7 @@ import os
 import pytest
 
 from chanscope import schemas
-from chanscope.plans import inputs, quality, staging
+from chanscope.plans import inputs, quality, reports, staging
 from chanscope.streaming.state import StateTable
 
 
@@ -27,6 +27,7 @@ def grouped_while_reading(df) -> bool:
     staging.video_daily_metrics,
     staging.video_dimension,
     quality.repeated_video_rows,
+    reports.channel_monthly_all_snapshots,
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     assert not grouped_while_reading(job(spark, os.path.join(data_root, "sf0.001")))
