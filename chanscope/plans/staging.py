@@ -84,7 +84,7 @@ def for_channels(spark: SparkSession, root: str, playlists: Iterable[str]) -> Da
 
 def attach_channel(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct video row with its channel's names of the same day (or null)."""
-    named = attach_names(inputs.raw_videos(spark, root).distinct(),
+    named = attach_names(snap.distinct_videos(inputs.raw_videos(spark, root)),
                          inputs.raw_channels(spark, root))
     return named.select("video_id", "playlist_id", "inserted_date", "channel_name")
 
