@@ -29,6 +29,7 @@ def grouped_while_reading(df) -> bool:
     quality.repeated_video_rows,
     reports.channel_monthly_all_snapshots,
     staging.attach_channel,
+    staging.attach_playlist,
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     assert not grouped_while_reading(job(spark, os.path.join(data_root, "sf0.001")))
