@@ -30,6 +30,7 @@ def grouped_while_reading(df) -> bool:
     reports.channel_monthly_all_snapshots,
     staging.attach_channel,
     staging.attach_playlist,
+    quality.snapshot_coverage,
 ])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, data_root, job):
     assert not grouped_while_reading(job(spark, os.path.join(data_root, "sf0.001")))
