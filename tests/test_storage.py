@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from chanscope import schemas
 from chanscope.session import fresh_folder
@@ -49,6 +50,15 @@ def test_curated_dynamic_overwrite_and_full_replace(spark):
     assert [r.views for r in read_curated(spark, out, schema).collect()] == [9]
 
 
+def test_first_write_is_committed_as_a_whole(spark):
+    rows = spark.createDataFrame([(1, 1, 0, 1, "v1", D(2024, 1, 1))], schemas.VIDEO_METRICS)
+    curated, raw = fresh_folder(spark, "curated-test"), fresh_folder(spark, "csv-test")
+    write_curated(rows, curated, ["inserted_date"])
+    raw_csv.write_partitioned_csv(rows, raw, ["inserted_date"])
+    # Spark marks a folder as complete only when it did not exchange single partitions.
+    assert all(os.path.exists(f"{f.removeprefix('file:')}/_SUCCESS") for f in (curated, raw))
+
+
 def test_plain_csv_exposed_to_sql(spark):
     from chanscope.sources.catalog import read_csv, sql_over
 
