@@ -158,10 +158,13 @@ class Tagger:
         self.line = np.zeros(2)
         amounts = [self._amount(self.tag(texts[i:i + 100])) for i in range(0, len(texts), 100)]
         x = np.stack([np.ones(len(texts)), np.concatenate([np.zeros(0), *amounts])], 1)
+        # Toxic and clean documents weigh the same in all; otherwise the rare toxic ones would
+        # need far more toxic words to reach one half.
+        weight = 0.5 / (np.bincount(labels) / len(labels))[labels.astype(int)]
         for _ in range(30):  # Newton steps with a weak pull towards zero
             p = _sigmoid(x @ self.line)
-            curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
-            step = np.linalg.solve(curve, x.T @ (labels - p) - 0.1 * self.line)
+            curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+            step = np.linalg.solve(curve, x.T @ (weight * (labels - p)) - 0.1 * self.line)
             self.line = self.line + step / max(1.0, np.abs(step).max())
 
     @staticmethod
