@@ -12,8 +12,9 @@ Two documents link when the Jaccard similarity of their shingle sets is at least
    few long ones are only probed for the candidates found (DivideSkip).  Documents that
    have been reached need not be found again.
 
-Equal sets are searched once.  Large cells are split into blocks and searched by pairs
-of blocks, so no task holds more than ``BLOCK`` shingles of two blocks.
+Equal sets are searched once.  Large cells are split by size into blocks and searched by
+pairs of blocks, so no task holds more than ``BLOCK`` shingles of two blocks.  Linked sets
+have similar sizes, so blocks whose sizes lie too far apart are not paired.
 """
 
 from __future__ import annotations
@@ -25,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanscope.llm.anchors import shared_keys, with_copies
+from chanscope.llm.anchors import shared_keys
 from chanscope.llm.components import components
 from chanscope.llm.corpus import documents, encoded
 from chanscope.llm.repeated_windows import WordHashes
 from chanscope.session import checkpoint_root, fresh_folder
+from chanscope.sources.layout import write_tasks
 
 WORDS = 5
 PERCENT = 80
@@ -71,13 +73,19 @@ def search(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     begins = np.concatenate([[0], ends[:-1]])
     own = np.split(of, np.cumsum(sizes)[:-1])
     root = np.full(len(sets), -1)
+    listed = len(sets)
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
         root[seed], queue = seed, [seed]
         while queue and (root < 0).any():
             x = queue.pop()
-            mine = own[x][np.argsort((ends - begins)[own[x]])]
+            left = root < 0
+            if 2 * left.sum() < listed:  # shorten the lists to documents not reached yet
+                listed, keep = left.sum(), left[lists]
+                at = np.concatenate([[0], np.cumsum(keep)])
+                lists, begins, ends = lists[keep], at[begins], at[ends]
+            mine = own[x][np.argsort(ends[own[x]] - begins[own[x]])]
             needed = least_partner(sizes[x], percent)
             longest = int(ends[mine[-1]] - begins[mine[-1]])
             n_long = min(needed - 1, int(needed / (0.1 * np.log2(longest + 1) + 1)))
@@ -90,6 +98,8 @@ def search(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
                 if not len(found):
                     break
                 members = lists[begins[t]:ends[t]]
+                if not len(members):
+                    continue
                 at = np.minimum(np.searchsorted(members, found), len(members) - 1)
                 count += members[at] == found
             linked = found[100 * count >= percent * (sizes[x] + sizes[found] - count)]
@@ -131,40 +141,42 @@ def linked_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
     # A partner has at least 4/5 of n shingles, and a fifth of those are in both prefixes.
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 5))
-    near = (shared_keys(with_copies(source), lambda text: prefix(shingler.shingles(text), percent)
-                        .view(np.int64)).join(heads, "doc_id")
+    # Copies are passed over afterwards, which spares moving all texts to mark them first.
+    near = (shared_keys(source.withColumn("copied", F.lit(False)), lambda text: prefix(
+        shingler.shingles(text), percent).view(np.int64)).join(heads, "doc_id")
             .where(F.size("anchors") >= needed)
             .select("doc_id", "n", needed.alias("needed"), F.explode("anchors").alias("key")))
     near = near.checkpoint()
-    counted = near.join(near.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs")), "key")
+    counted = near.join(near.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"))
+                        .where("n_docs > 1"), "key")
     rarest = Window.partitionBy("doc_id").orderBy("n_docs", "key")
     # Linked documents share ``needed`` keys, so one is among all but the last needed - 1.
     bridges = (counted.withColumn("rank", F.row_number().over(rarest))
                .withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("doc_id")))
-               .where("rank <= all - needed + 1 and n_docs > 1").select("doc_id", "n", "key"))
+               .where("rank <= all - needed + 1").select("doc_id", "n", "key"))
     hubs = bridges.groupBy("key").agg(F.min("doc_id").alias("hub"))
     cells = components(bridges.join(hubs, "key").select("doc_id", "hub"), "doc_id", "hub")
 
-    # Cells beyond a block are searched by pairs of blocks.
-    filled = F.sum("n").over(Window.partitionBy("cell").orderBy("doc_id"))
+    # Cells beyond a block are searched by pairs of blocks with sizes near enough for links.
+    filled = F.sum("n").over(Window.partitionBy("cell").orderBy("n", "doc_id"))
     blocks = (cells.select(F.col("node").alias("doc_id"), F.col("component").alias("cell"))
-              .join(heads, "doc_id").withColumn("block", F.floor((filled - 1) / (BLOCK // 2)))
-              .withColumn("last", F.max("block").over(Window.partitionBy("cell"))))
-    pairs = blocks.select("doc_id", "cell", F.explode(F.when(
-        F.col("last") == 0, F.array(F.struct(F.lit(0).cast("long").alias("i"),
-                                             F.lit(0).cast("long").alias("j"))))
-        .otherwise(F.transform(
-            F.filter(F.sequence(F.lit(0).cast("long"), "last"), lambda b: b != F.col("block")),
-            lambda b: F.struct(F.least(b, "block").alias("i"), F.greatest(b, "block").alias("j")))
-        )).alias("pair"))
+              .join(heads, "doc_id").withColumn("block", F.floor((filled - 1) / (BLOCK // 2))))
+    sizes = blocks.groupBy("cell", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    paired = (sizes.select("cell", F.col("block").alias("i"), "high")
+              .join(sizes.select("cell", F.col("block").alias("j"), "low"), "cell")
+              .where((F.col("i") <= F.col("j")) & (F.col("high") * 100 >= F.col("low") * percent))
+              .select("cell", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block")))
+    pairs = blocks.join(paired, ["cell", "block"]).select("doc_id", "cell", "i", "j")
 
     def link(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
         root = search([shingler.shingles(t) for t in group.column("text").to_pylist()], percent)
         return pa.table({"doc_id": ids, "other": ids[root]})
 
-    links = (source.join(pairs, "doc_id").dropDuplicates(["doc_id", "cell", "pair"])
-             .select("doc_id", "text", "cell", "pair.i", "pair.j")
+    links = (source.join(pairs, "doc_id").dropDuplicates(["doc_id", "cell", "i", "j"])
+             .select("doc_id", "text", "cell", "i", "j")
+             # The search takes long for its few bytes, so it is spread over all tasks.
+             .repartition(write_tasks(docs), "cell", "i", "j")
              .groupBy("cell", "i", "j").applyInArrow(link, "doc_id bigint, other bigint"))
     groups = components(links, "doc_id", "other")
     return (members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")

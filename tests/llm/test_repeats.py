@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from chanscope.llm.anchors import with_copies
+from chanscope.llm import shingle_join
+from chanscope.llm.anchors import shared_keys, with_copies
 from chanscope.llm.components import components
 from chanscope.llm.corpus import encoded
 from chanscope.llm.exact_copies import copy_groups, drop_copies
@@ -124,6 +125,27 @@ def test_linked_documents_lose_no_link(spark, texts):
         {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_large_groups_are_searched_in_blocks_without_losing_a_link(spark, monkeypatch):
+    # Made up for the test: a chain of texts, each changed a little and longer than the last.
+    words = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(40):
+        texts.append((i, " ".join(words), "s", None))
+        words = [*words[1:], f"x{i}", f"y{i}", f"z{i}"]
+    read = []
+
+    def keys_of(docs, find):
+        read.append(docs._jdf.queryExecution().executedPlan().toString())
+        return shared_keys(docs, find)
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 400)
+    monkeypatch.setattr(shingle_join, "shared_keys", keys_of)
+    got = linked_documents(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict.fromkeys(range(40), 0)
+    # Texts are cut into shingles where they are read, not moved first.
+    assert len(read) == 1 and "Exchange" not in read[0]
+
+
 def test_rows_without_an_id_come_last(spark):
     words = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(None, words, "s", None), (7, words + " x", "s", None),
