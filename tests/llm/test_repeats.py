@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from chanscope.llm import shingle_join
@@ -71,12 +72,29 @@ def test_a_common_passage_overloads_no_anchor(spark):
     open_ = shared_pieces(docs, hot=20).where("piece is not null").groupBy("anchor").count()
     assert open_.agg({"count": "max"}).first()[0] <= 20
 
+    # What a task has proven is told once per passage, not once per place.
+    proven = shared_pieces(docs, hot=20).where("piece is null").groupBy("doc_id").count()
+    assert proven.agg({"count": "max"}).first()[0] <= 2
+
     def covered(hot):
         return {r.doc_id: {p for s in r.spans for p in range(s.start, s.end)}
                 for r in repeated_spans(docs, hot=hot).collect()}
     assert covered(20) == covered(1000) and len(covered(20)) == 199
 
 
+def test_frequent_keys_are_those_of_more_documents(spark):
+    # Made up for the test: the letter c is in 12 texts, b in 11 and the others in few.
+    docs = spark.createDataFrame([(i, bytes(t, "utf-8"), None) for i, t in enumerate(
+        ["abc"] * 4 + ["bc"] * 7 + ["c", "d"])], "doc_id long, text binary, copied boolean")
+    def letters(text):
+        return np.unique(np.frombuffer(text, np.uint8)).astype(np.int64)
+    for parts in (1, 5):
+        got = shared_keys(docs.repartition(parts, "doc_id"), letters, hot=11).collect()
+        assert {k for r in got for k in r.frequent} == {ord("c")}
+        assert {r.doc_id: len(r.anchors) for r in got} == {
+            i: 3 if i < 4 else 2 if i < 11 else 1 for i in range(12)}
+
+
 def test_exact_copies_keep_the_longest_then_the_first(spark, texts):
     got = {r.doc_id: r for r in copy_groups(spark.createDataFrame(texts, SCHEMA)).collect()}
     assert len(got) == len(texts)
