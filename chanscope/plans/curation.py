@@ -76,9 +76,9 @@ def _path(curated_root: str, table: str) -> str:
     return f"{curated_root.rstrip('/')}/{table}"
 
 
-def read_table(spark: SparkSession, curated_root: str, table: str) -> DataFrame:
-    schema, _ = LAYOUT[table]
-    return read_curated(spark, _path(curated_root, table), schema)
+def read_table(spark: SparkSession, curated_root: str, table: str,
+               days: list[dt.date] | None = None) -> DataFrame:
+    return read_curated(spark, _path(curated_root, table), *LAYOUT[table], days)
 
 
 class CuratedTables(inputs.Snapshots):
@@ -150,9 +150,9 @@ def write_monthly(spark: SparkSession, monthly: DataFrame, path: str,
     per file once there are many channels; ``partition_by=["published_month"]``
     keeps month pruning with far fewer files.
     """
-    write_curated(monthly, path, partition_by or LAYOUT[CHANNEL_DATA_MNTHLY][1],
-                  replace_all=True)
-    return read_curated(spark, path, schemas.CHANNEL_MONTHLY)
+    partition_by = partition_by or LAYOUT[CHANNEL_DATA_MNTHLY][1]
+    write_curated(monthly, path, partition_by, replace_all=True)
+    return read_curated(spark, path, schemas.CHANNEL_MONTHLY, partition_by)
 
 
 def register_curated(spark: SparkSession, curated_root: str, database: str,
@@ -228,8 +228,7 @@ def held_rows(spark: SparkSession, curated_root: str,
     same as the run that wrote the tables."""
     parts = []
     for table in DATED:
-        held = read_table(spark, curated_root, table)
-        held = held if days is None else on_days(held, days[table])
+        held = read_table(spark, curated_root, table, None if days is None else days[table])
         parts.append(held.groupBy("inserted_date").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(table).alias("table_name"), "inserted_date", "row_count"))
     parts.append(read_table(spark, curated_root, CHANNEL_DATA_MNTHLY).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from chanscope.operators.snapshots import on_days
+from chanscope.sources.folders import read_folders, write_folders
 from chanscope.sources.layout import cluster_for_write
 
 
@@ -20,10 +24,14 @@ def write_curated(df: DataFrame, path: str, partition_by: list[str], replace_all
     overwrite), which makes reruns of a day idempotent.  A first write has nothing to
     replace, so it skips the exchange of one folder after the other.  ``replace_all`` swaps the
     whole table, which a derived table needs when a group can disappear (a renamed
-    channel must not leave its old partitions behind).
+    channel must not leave its old partitions behind).  Tables partitioned by more than one
+    column have a folder for every few rows and are written as ``write_folders`` says.
     """
+    rows = cluster_for_write(df, partition_by, tie_breaker)
+    if len(partition_by) > 1 and write_folders(rows, path, partition_by, "parquet", replace_all):
+        return
     mode = "static" if replace_all or not path_exists(df.sparkSession, path) else "dynamic"
-    (cluster_for_write(df, partition_by, tie_breaker).write
+    (rows.write
      .mode("overwrite")
      .option("partitionOverwriteMode", mode)
      .partitionBy(*partition_by)
@@ -57,9 +65,15 @@ def overwrite_empty(spark: SparkSession, folders: list[str], schema: StructType,
          .save(unquote(folder)))
 
 
-def read_curated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a curated table with its fixed schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_curated(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: Sequence[str] = (), days: list[dt.date] | None = None) -> DataFrame:
+    """Read a curated table, or ``days`` of it, with its fixed schema, columns in schema order.
+    One that is partitioned by more than one column (``partition_by``) is read as
+    ``read_folders`` says."""
+    table = read_folders(spark, path, schema, partition_by, days) if len(partition_by) > 1 else None
+    if table is None:
+        table = spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    return table if days is None else on_days(table, days)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
