@@ -194,15 +194,14 @@ def promote(spark: SparkSession, raw_videos: DataFrame, raw_channels: DataFrame,
 
     write_curated(type_channels(new_channels), _path(curated_root, CHANNEL_DATA),
                   LAYOUT[CHANNEL_DATA][1], tie_breaker="playlist_id")
+    corrects = days is not None and path_exists(spark, _path(curated_root, VIDEO_DETAILS))
     write_curated(video_dimension(typed_videos), _path(curated_root, VIDEO_DETAILS), LAYOUT[VIDEO_DETAILS][1],
                   tie_breaker="video_id")
-    if days is not None:
+    if corrects:
         # A corrected day can lack playlists that its earlier version had.
         schema, parts = LAYOUT[VIDEO_DETAILS]
-        held = spark.read.schema(schema).parquet(_path(curated_root, VIDEO_DETAILS)) \
-            if path_exists(spark, _path(curated_root, VIDEO_DETAILS)) else None
-        if held is not None:
-            overwrite_empty(spark, vanished_folders(held, new_videos, parts), schema, parts)
+        held = spark.read.schema(schema).parquet(_path(curated_root, VIDEO_DETAILS))
+        overwrite_empty(spark, vanished_folders(held, new_videos, parts), schema, parts)
     write_monthly(spark, monthly_table(raw_videos, raw_channels),
                   _path(curated_root, CHANNEL_DATA_MNTHLY))
     write_curated(video_daily_metrics(typed_videos), _path(curated_root, VIDEO_DETAILS_DLY), LAYOUT[VIDEO_DETAILS_DLY][1],
