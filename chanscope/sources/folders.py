@@ -6,8 +6,9 @@ takes far longer than the rows do.  On a local or mounted file system, the tasks
 therefore write their files with Arrow.  Names and escapes are those of Spark's own layout,
 so that its readers and the catalog see no difference.
 
-Spark's reader keeps every file of a table in the driver's memory.  Here the driver only knows
-the folders of the first level, and the tasks find and read what is in them.
+Spark's reader keeps every file of a table in the driver's memory.  Where there are many, the
+driver here only knows the folders of the first level, and the tasks find and read what is in
+them.
 
 Files are first written to a folder beside the table and then moved in whole, so that a run
 that fails leaves the table as it was.
@@ -40,6 +41,9 @@ from chanscope.sources.layout import write_tasks
 # Workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# With no more folders than this on the first level, Spark's reader lists a table well.
+LISTED = 1000
+
 # Characters that folder names hold as %XX.
 ESCAPES = {c: f"%{c:02X}" for c in (*range(1, 32), 127, *map(ord, "\"#%'*/:=?\\{[]^"))}
 
@@ -155,13 +159,16 @@ def _read_files(batches: Iterator[pa.RecordBatch], root: str, schema: pa.Schema,
 
 def read_folders(spark: SparkSession, path: str, schema: StructType, partition_by: list[str],
                  days: list[dt.date] | None = None, day: str = "inserted_date") -> DataFrame | None:
-    """Read a partitioned Parquet table, columns in schema order, or None where Spark's reader
-    has to do it, on other file systems.  With ``days``, only files of these are opened."""
+    """Read a partitioned Parquet table, columns in schema order.  Returns None where Spark's
+    reader should do it: on other file systems, and for small tables, as it skips the files of
+    partitions that a later filter leaves out.  With ``days``, only files of these are opened."""
     root = local_path(spark, path)
     if root is None or not os.path.isdir(root):
         return None
-    names = spark.createDataFrame([(name,) for name in os.listdir(root)
-                                   if name.startswith(f"{partition_by[0]}=")], "folder string")
+    found = [(name,) for name in os.listdir(root) if name.startswith(f"{partition_by[0]}=")]
+    if len(found) <= LISTED:
+        return None
+    names = spark.createDataFrame(found, "folder string")
     keep = None if days is None else pc.field(day).isin(pa.array(days, pa.date32()))
     read = partial(_read_files, root=root, schema=to_arrow_schema(schema), partition_by=partition_by,
                    keep=keep)

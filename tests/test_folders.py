@@ -5,7 +5,7 @@ import pytest
 
 from chanscope import schemas
 from chanscope.session import fresh_folder
-from chanscope.sources import raw_csv
+from chanscope.sources import folders, raw_csv
 from chanscope.sources.curated import read_curated, write_curated
 
 D = dt.date
@@ -15,6 +15,12 @@ PARTS = ["channel_name", "published_month"]
 NAMES = ["a/b=c", "100% \"#?*\"", "[x]{y}^\\:'", "tab\tline\nend", "சேனல் 日本", " outer ", None]
 
 
+@pytest.fixture(autouse=True)
+def many(monkeypatch):
+    """One folder counts as many, so that small tables are read as large ones."""
+    monkeypatch.setattr(folders, "LISTED", 0)
+
+
 def monthly(spark, names=NAMES, views=5):
     rows = [(n, f"UU{i % 2}" if i else None, 202401 + i % 3, views, None, 0, i) for i, n in enumerate(names)]
     return rows, spark.createDataFrame(rows, schemas.CHANNEL_MONTHLY)
